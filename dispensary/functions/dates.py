@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ZERO_DATE = "0000-00-00"
-_YMD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONTH = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
+_YMD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONTH = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +40,7 @@ def month_key(c: Column | str) -> Column:
 
 def valid_month(month: str | None, as_of: dt.date) -> str:
     """The requested 'YYYY-MM' when well formed, else the month of as_of."""
-    if month is not None and _MONTH.match(month):
+    if month is not None and _MONTH.fullmatch(month):
         return month
     return as_of.strftime("%Y-%m")
 

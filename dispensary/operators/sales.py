@@ -26,7 +26,7 @@ from dispensary.operators.common import money
 from dispensary.operators.numbering import max_id_number, with_position
 
 PAYMENT_METHODS = ("Cash", "UPI", "Card")
-CONTACT_PATTERN = r"^[0-9+\- \t\n\x0b\x0c\r]{7,20}$"
+CONTACT_PATTERN = r"^[0-9+\- \t\n\x0b\x0c\r]{7,20}\z"
 MAX_QUANTITY = 10000
 MAX_NAME_BYTES = 100
 
@@ -49,7 +49,7 @@ def validate_sale_requests(requests: DataFrame, employee: DataFrame) -> DataFram
     known = employee.select(F.col("emp_id").alias("_known")).distinct()
     t = t.join(known, t["emp_id"] == known["_known"], "left")
     q = F.col("quantity")
-    digits = q.rlike("^[0-9]+$")
+    digits = q.rlike(r"^[0-9]+\z")
     value = q.try_cast("decimal(38,0)")
     outcome = (
         F.when((F.col("customer_name") == "") | (utf8_bytes("customer_name") > MAX_NAME_BYTES), "bad_name")

@@ -52,16 +52,21 @@ def unresolved_terms(requests: DataFrame) -> DataFrame:
 
 def _grams(text: Column, lengths=(1, 2, 3)) -> Column:
     """All substrings of the given lengths, as an array (duplicates kept)."""
+    def cut(n: int):
+        return lambda i: F.substring(text, i, n)
+
+    def whole(n: int):
+        return lambda g: F.length(g) == n
+
     parts = []
     for n in lengths:
-        parts.append(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(0))),
-            lambda i, n=n: F.substring(text, i, n),
-        ))
+        # a text shorter than n yields a descending sequence; its pieces are dropped by length
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        parts.append(F.filter(F.transform(starts, cut(n)), whole(n)))
     out = parts[0]
     for p in parts[1:]:
         out = F.concat(out, p)
-    return F.filter(out, lambda g: F.length(g) > 0)
+    return out
 
 
 def gram_index(medicine: DataFrame) -> DataFrame:

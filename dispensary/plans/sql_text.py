@@ -34,3 +34,17 @@ STOCK = (
     "stock AS (SELECT stock_id, medicine_id, batch_no, " + ymd("expiry_date") + " AS expiry_date, "
     "coalesce(expiry_date = '0000-00-00', false) AS expiry_is_zero, quantity, selling_price FROM stock_batch)"
 )
+
+
+# PHP numeric reading of text: leading white space, then the longest signed decimal with fraction and exponent.
+_PHP_NUMBER = "'^[ \\t\\n\\r\\x0b\\x0c]*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)'"
+
+
+def php_float(expr: str) -> str:
+    prefix = f"regexp_extract(coalesce({expr}, ''), {_PHP_NUMBER}, 1)"
+    return f"coalesce(TRY_CAST({prefix} AS DECIMAL(38,10)), CAST(0 AS DECIMAL(38,10)))"
+
+
+def php_int(expr: str) -> str:
+    prefix = f"regexp_extract(coalesce({expr}, ''), {_PHP_NUMBER}, 1)"
+    return f"TRY_CAST(trunc(coalesce(TRY_CAST({prefix} AS DOUBLE), 0)) AS INTEGER)"
