@@ -41,3 +41,13 @@ def zero_money(precision: int = 18) -> Column:
 
 def as_date(day: dt.date | str) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute once and cut the lineage, for results that several later steps read.
+
+    A reliable checkpoint writes to the session's checkpoint folder
+    (``spark.checkpoint.dir``), which every executor reaches, so a lost
+    executor recomputes from the checkpoint, not from the raw scan.
+    """
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.dates import ZERO_DATE, parse_ymd
 from dispensary.functions.numbers import php_float, php_int
 from dispensary.functions.text import clean
-from dispensary.operators.common import as_date, date_lit
+from dispensary.operators.common import as_date, date_lit, reuse
 
 NEVER_SEQ = 1 << 62
 
@@ -118,7 +118,7 @@ def delete_medicines(changes: DataFrame, medicine: DataFrame, stock: DataFrame)
 
 # ------------------------------------------------------------ stock batches
 
-def _stock_edit_values(df: DataFrame) -> DataFrame:
+def stock_edit_values(df: DataFrame) -> DataFrame:
     """Values an update_stock post would write: trimmed batch, checked expiry text, PHP numbers."""
     exp = F.col("form.expiry_date")
     return df.withColumn("_batch", clean("form.batch_no")).withColumn(
@@ -133,7 +133,7 @@ def update_stock_batches(changes: DataFrame, stock_raw: DataFrame) -> tuple[Data
 
     Returns (outcomes with the batch values after each change, new stock snapshot).
     """
-    t = _stock_edit_values(actions(changes, "update_stock").select(
+    t = stock_edit_values(actions(changes, "update_stock").select(
         "change_seq", clean("record_id").alias("stock_id"), "form"))
     t = _exists_in(t, stock_raw.select("stock_id"), ["stock_id"], "_exists")
     outcome = F.when(F.col("stock_id") == "", "invalid_id").when(~F.col("_exists"), "not_found").otherwise("updated")
@@ -334,7 +334,7 @@ def apply_change_requests(
     deletes see stock as earlier batch deletes left it.
     """
     # stock batches
-    st = _stock_edit_values(actions(changes, "update_stock", "delete_stock").select(
+    st = stock_edit_values(actions(changes, "update_stock", "delete_stock").select(
         "change_seq", "action", clean("record_id").alias("stock_id"), F.to_date("posted_at").alias("_day"), "form"))
     st = st.join(stock_raw.select("stock_id", "medicine_id", F.col("expiry_date").alias("_orig_exp"),
                                   F.lit(True).alias("_exists")), "stock_id", "left")
@@ -353,7 +353,7 @@ def apply_change_requests(
         .when(F.col("change_seq") == F.col("_gone"), "deleted")
         .otherwise("not_expired")
     )
-    st = st.withColumn("outcome", st_outcome)
+    st = reuse(st.withColumn("outcome", st_outcome))
     upd_rows = st.filter(is_upd).select(
         "change_seq", "stock_id", "outcome", F.col("_batch").alias("batch_no"), F.col("_expiry").alias("expiry_date"),
         F.col("_qty").cast("int").alias("quantity"), F.col("_price").alias("selling_price"),
@@ -384,7 +384,7 @@ def apply_change_requests(
         .when(~F.col("_exists") | gone_before, "not_found")
         .otherwise("updated")
     )
-    md = md.withColumn("outcome", md_outcome)
+    md = reuse(md.withColumn("outcome", md_outcome))
     gone_meds = md.filter(F.col("outcome") == "deleted").select("medicine_id")
     new_medicine = _apply_medicine_updates(medicine, md).join(gone_meds, "medicine_id", "left_anti")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.ids import format_id, id_number
 from dispensary.operators import fefo_pass
 from dispensary.functions.text import clean, utf8_bytes
-from dispensary.operators.common import money
+from dispensary.operators.common import money, reuse
 from dispensary.operators.numbering import max_id_number, with_position
 
 PAYMENT_METHODS = ("Cash", "UPI", "Card")
@@ -165,8 +165,7 @@ def post_sales(
     accepted = accepted.withColumn("_num", F.col("_n") + max_id_number(bill, "bill_id", 4).scalar())
     numbers = accepted.select("request_seq", format_id("BILL", "_num").alias("bill_id"))
     result = outcomes.join(numbers, "request_seq", "left")
-    if materialize is not None:
-        result = materialize(result)
+    result = materialize(result) if materialize is not None else reuse(result)
     accepted = result.filter(F.col("outcome") == "ok").withColumn("_num", id_number("bill_id", 4))
     bills = accepted.select(
         format_id("BILL", "_num").alias("bill_id"), "emp_id", F.col("request_ts").alias("bill_date"),
