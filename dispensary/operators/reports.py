@@ -195,13 +195,16 @@ def top_medicines(
 
 
 def lines_of(bills: DataFrame, bill_line: DataFrame) -> DataFrame:
-    """Lines (one per bill_detail_id) of the given bills.
+    """Lines (one per bill_detail_id) of the given bills (one row per bill_id).
 
-    Lines are de-duplicated after partitioning by bill_id, so the de-duplication
-    and the join with bills share one shuffle of the line table.
+    Lines join first and are de-duplicated after: when the bills are few the
+    join is a broadcast that drops other lines before any shuffle, and when
+    it is a sort-merge join its bill_id partitioning already satisfies the
+    de-duplication, so the line table is shuffled at most once.
     """
-    lines = once(bill_line.repartition("bill_id"), "bill_id", "bill_detail_id")
-    return lines.join(bills, "bill_id")
+    # copies are verbatim, so distinct rows are one per (bill_id, bill_detail_id); grouping on
+    # whole rows hash-aggregates, where keeping a first() of each text column would sort
+    return bill_line.join(bills, "bill_id").distinct()
 
 
 def sold_per_medicine(bills: DataFrame, bill_line: DataFrame) -> DataFrame:

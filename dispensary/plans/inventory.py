@@ -143,7 +143,7 @@ def admin_directory(spark: SparkSession, root: str) -> DataFrame:
 def login_history(spark: SparkSession, root: str) -> DataFrame:
     """The login log newest first, with the employee's username or '-' and a still-logged-in marker."""
     t = Tables(spark, root)
-    rows = t.staff_login.join(t.employee.select("emp_id", "username"), "emp_id", "left")
+    rows = t.staff_login.distinct().join(t.employee.select("emp_id", "username"), "emp_id", "left")
     ranked = with_position(rows, [F.col("login_time").desc(), "emp_id", F.col("logout_time").asc_nulls_first()])
     return ranked.select(
         "position", "emp_id", F.coalesce("username", F.lit("-")).alias("username"), "login_time", "logout_time",

@@ -88,10 +88,11 @@ def dedupe(df: DataFrame, name: str) -> DataFrame:
 class Tables:
     """Lazy accessors for one folder of raw tables.
 
-    Attribute access gives the table with verbatim repeats removed (``t.bill``
-    is one row per ``bill_id``); :meth:`raw` gives it as stored. Stock comes
-    conformed (``t.stock``) or raw (``t.raw('stock_batch')``). Employees and
-    admins are the two roles of ``staff_account``.
+    Fact tables (bills, lines, purchases, logins) come as stored, repeats
+    included: operators filter them first and then keep one row per key, so
+    their filters reach the Parquet scan. Master tables carry no repeats.
+    Stock comes conformed (``t.stock``) or raw (``t.raw('stock_batch')``).
+    Employees and admins are the two roles of ``staff_account``.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
@@ -137,23 +138,23 @@ class Tables:
 
     @cached_property
     def bill(self) -> DataFrame:
-        return self._clean("bill")
+        return self.raw("bill")
 
     @cached_property
     def bill_line(self) -> DataFrame:
-        return self._clean("bill_line")
+        return self.raw("bill_line")
 
     @cached_property
     def purchase(self) -> DataFrame:
-        return self._clean("purchase")
+        return self.raw("purchase")
 
     @cached_property
     def purchase_line(self) -> DataFrame:
-        return self._clean("purchase_line")
+        return self.raw("purchase_line")
 
     @cached_property
     def staff_login(self) -> DataFrame:
-        return self._clean("staff_login")
+        return self.raw("staff_login")
 
     @cached_property
     def sale_request(self) -> DataFrame:
