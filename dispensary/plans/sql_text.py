@@ -16,7 +16,7 @@ def ymd(expr: str) -> str:
             f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END)")
 
 
-# Round a non-negative-or-negative DECIMAL(18,2) quotient total / n half away from zero to cents.
+# total / n as DECIMAL(18,2), rounded half away from zero to cents in exact integer arithmetic.
 def avg_cents(total: str, n: str) -> str:
     cents = f"CAST(({total}) * 100 AS HUGEINT)"
     return (f"CAST(CASE WHEN {n} > 0 THEN "
