@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensary.operators.common import as_date, date_lit, money
 from dispensary.operators.numbering import top_k, with_position
+from dispensary.operators.reports import lines_of
 
 
 def expiry_class() -> Column:
@@ -172,3 +173,44 @@ def duplicate_batches(stock: DataFrame) -> DataFrame:
         .filter(F.col("batch_count") >= 2)
     )
 
+
+
+def expiry_loss_forecast(stock: DataFrame, bills: DataFrame, bill_line: DataFrame, medicine: DataFrame,
+                         as_of: dt.date | str, window_days: int = 90) -> DataFrame:
+    """Sellable stock likely to expire before it sells at the recent rate of demand.
+
+    Demand is the units sold over the ``window_days`` days ending on as_of.
+    Each medicine's sellable batches are used up in first-expiry-first-out
+    order: by a batch's expiry day, floor(units x days / window) units will
+    have sold (days counted from as_of through the expiry day), less what the
+    earlier batches took; the rest of the batch is at risk. ``bills`` are the
+    bills of the window, one per bill_id. Per medicine with sellable stock:
+    units sold in the window, on hand, units and selling value at risk, and
+    the first expiry day with a loss. Batches are ordered within one
+    medicine's window, so no single partition holds more than one medicine.
+    """
+    d = as_date(as_of)
+    sold = lines_of(bills.select("bill_id"), bill_line).groupBy("medicine_id").agg(
+        F.sum("quantity").cast("bigint").alias("units_sold")
+    )
+    w = Window.partitionBy("medicine_id").orderBy("expiry_date", "stock_id")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    days = F.datediff("expiry_date", date_lit(d)) + 1
+    batches = stock.filter(sellable(d)).join(sold, "medicine_id", "left").withColumn(
+        "units_sold", F.coalesce("units_sold", F.lit(0)).cast("bigint")
+    ).withColumn("_ahead", F.coalesce(F.sum("quantity").over(before), F.lit(0))).withColumn(
+        "_sells", F.floor(F.col("units_sold") * days / F.lit(window_days)).cast("bigint")
+    )
+    sells_here = F.least(F.col("quantity"), F.greatest(F.lit(0), F.col("_sells") - F.col("_ahead")))
+    batches = batches.withColumn("_risk", (F.col("quantity") - sells_here).cast("bigint"))
+    per_med = batches.groupBy("medicine_id").agg(
+        F.first("units_sold").alias("units_sold_window"),
+        F.sum("quantity").cast("bigint").alias("on_hand"),
+        F.sum("_risk").cast("bigint").alias("units_at_risk"),
+        money(F.sum(F.col("_risk") * F.col("selling_price"))).alias("value_at_risk"),
+        F.min(F.when(F.col("_risk") > 0, F.col("expiry_date"))).alias("first_loss_date"),
+    )
+    return per_med.join(medicine.select("medicine_id", "medicine_name"), "medicine_id", "left").select(
+        "medicine_id", "medicine_name", "units_sold_window", "on_hand", "units_at_risk", "value_at_risk",
+        "first_loss_date",
+    )

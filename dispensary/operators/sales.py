@@ -158,7 +158,7 @@ def post_sales(
         "request_seq", "request_ts",
         F.coalesce("_alloc", "outcome").alias("outcome"),
         "stock_id", "available", "amount",
-        F.when(F.col("outcome") == "ok", F.col("quantity_value")).alias("quantity"),
+        F.col("quantity_value").alias("quantity"),
         "emp_id", "customer_name", "customer_contact", "payment_method", "medicine_id",
     )
     accepted = with_position(outcomes.filter(F.col("outcome") == "ok"), ["request_seq"], "_n")
@@ -200,6 +200,16 @@ def sale_outcome_summary(posted: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_employee(checked: DataFrame) -> DataFrame:
+    """Field-check rejections per posted employee id, calendar day and reason, with that day's post count."""
+    day = F.to_date("request_ts").alias("request_day")
+    posts = checked.groupBy("emp_id", day).agg(F.count(F.lit(1)).alias("posts"))
+    rejected = checked.filter(F.col("outcome") != "ok").groupBy("emp_id", day, "outcome").agg(
+        F.count(F.lit(1)).alias("requests"))
+    return rejected.join(posts, ["emp_id", "request_day"]).select(
+        "emp_id", "request_day", "outcome", "requests", "posts")
+
+
 _POSTED_FIELDS = ("customer_name", "customer_contact", "emp_id", "payment_method", "medicine_id",
                   "medicine_query", "quantity")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.operators import audits, inventory, invoices, purchasing, search
+from dispensary.operators import reports as reports_op
 from dispensary.operators.numbering import with_position
 from dispensary.operators.sales import next_ids as next_id_table
 from dispensary.plans import REPORT_DAY
@@ -368,3 +369,33 @@ SELECT row_number() OVER (ORDER BY l.login_time DESC, l.emp_id, l.logout_time AS
        CASE WHEN l.logout_time IS NULL THEN 'Still Logged In' END AS logout_label
 FROM logins l LEFT JOIN emp e ON e.emp_id = l.emp_id
 """
+
+
+def expiry_loss_forecast(spark: SparkSession, root: str, as_of: dt.date = REPORT_DAY,
+                         window_days: int = 90) -> DataFrame:
+    """Stock at risk of expiring unsold, per medicine, at the demand of the last ``window_days`` days."""
+    t = Tables(spark, root)
+    first = as_of - dt.timedelta(days=window_days - 1)
+    bills = reports_op.bills_in(t.bill, first, as_of)
+    return inventory.expiry_loss_forecast(t.stock, bills, t.bill_line, t.medicine, as_of, window_days)
+
+
+EXPIRY_LOSS_FORECAST_SQL = f"""
+WITH {sql.STOCK}, {sql.BILLS}, {sql.LINES},
+sold AS (SELECT l.medicine_id, sum(l.quantity) AS u FROM lines l JOIN bills b ON b.bill_id = l.bill_id
+         WHERE b.bill_date >= TIMESTAMP '2024-03-03' AND b.bill_date < TIMESTAMP '2024-06-01' GROUP BY 1),
+s AS (SELECT st.*, coalesce(sold.u, 0) AS u,
+             coalesce(sum(quantity) OVER (PARTITION BY st.medicine_id ORDER BY expiry_date, stock_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ahead,
+             CAST(floor(coalesce(sold.u, 0) * (date_diff('day', DATE '2024-05-31', expiry_date) + 1) / 90) AS BIGINT)
+               AS sells
+      FROM stock st LEFT JOIN sold ON sold.medicine_id = st.medicine_id
+      WHERE quantity > 0 AND expiry_date >= DATE '2024-05-31'),
+r AS (SELECT *, quantity - least(quantity, greatest(0, sells - ahead)) AS risk FROM s)
+SELECT r.medicine_id, m.medicine_name, CAST(any_value(u) AS BIGINT) AS units_sold_window,
+       CAST(sum(quantity) AS BIGINT) AS on_hand, CAST(sum(risk) AS BIGINT) AS units_at_risk,
+       CAST(sum(risk * selling_price) AS DECIMAL(18,2)) AS value_at_risk,
+       min(CASE WHEN risk > 0 THEN expiry_date END) AS first_loss_date
+FROM r LEFT JOIN medicine m ON m.medicine_id = r.medicine_id
+GROUP BY r.medicine_id, m.medicine_name
+"""

@@ -140,3 +140,19 @@ WHERE ps IS NOT NULL AND customer_name IS NOT DISTINCT FROM p1 AND customer_cont
   AND emp_id IS NOT DISTINCT FROM p3 AND payment_method IS NOT DISTINCT FROM p4
   AND medicine_id IS NOT DISTINCT FROM p5 AND medicine_query IS NOT DISTINCT FROM p6 AND quantity IS NOT DISTINCT FROM p7
 """
+
+
+def sale_rejections_by_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Sale posts rejected by the field checks, per employee id as posted, day and reason."""
+    t = Tables(spark, root)
+    return sales.rejections_by_employee(sales.validate_sale_requests(t.sale_request, t.employee))
+
+
+SALE_REJECTIONS_BY_EMPLOYEE_SQL = f"""
+WITH v AS ({VALIDATE_SALE_REQUESTS_SQL}),
+r AS (SELECT v.*, CAST(s.request_ts AS DATE) AS request_day FROM v JOIN sale_request s ON s.request_seq = v.request_seq),
+p AS (SELECT emp_id, request_day, count(*) AS posts FROM r GROUP BY 1, 2)
+SELECT r.emp_id, r.request_day, r.outcome, CAST(count(*) AS BIGINT) AS requests, CAST(any_value(p.posts) AS BIGINT) AS posts
+FROM r JOIN p ON p.emp_id = r.emp_id AND p.request_day = r.request_day
+WHERE r.outcome <> 'ok' GROUP BY 1, 2, 3
+"""

@@ -91,7 +91,7 @@ def post_sales(requests, staff, stock, bills):
     for r in sorted(requests, key=lambda r: r["request_seq"]):
         outcome, qty = validate_sale(r, employees)
         if outcome != "ok":
-            out[r["request_seq"]] = (outcome, None, None, None, None, None)
+            out[r["request_seq"]] = (outcome, None, None, qty, None, None)
             continue
         day = r["request_ts"].date()
         cands = [b for b in by_med[trim(r["medicine_id"])] if b["quantity"] > 0 and b["exp"] and b["exp"] >= day]
