@@ -4,6 +4,7 @@ A global ``row_number()`` moves every row into one task. Instead the rows are
 range-partitioned on the order, each range is numbered on its own, and each
 range's offset is the running count of the ranges before it. The offsets table
 has one row per range, so broadcasting it is bounded by the partition count.
+The range-tagged rows are checkpointed once, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ def with_position(
             name, (F.col("_global") - F.col("_first") + start_col).cast("bigint")
         ).drop("_global", "_first")
     sort = [_sort_col(c) for c in order]
-    ranged = df.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample that depends on row order within partitions, so two
+    # evaluations could split the rows differently; the range of every row is fixed once by a
+    # reliable checkpoint, and the counts and the numbering both read that.
+    ranged = df.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
