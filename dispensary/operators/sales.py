@@ -85,18 +85,21 @@ def allocate_sales(valid: DataFrame, stock: DataFrame) -> DataFrame:
     )
     candidates = stock.filter((F.col("quantity") > 0) & F.col("expiry_date").isNotNull()).select(
         "medicine_id", "stock_id", F.unix_date("expiry_date").alias("day"), "quantity",
+        (F.col("selling_price") * 100).cast("bigint").alias("price_cents"),
     )
     stocked = candidates.select("medicine_id").distinct()
     hopeless = req.join(stocked, "medicine_id", "left_anti").select(
         "request_seq", F.lit("no_stock").alias("outcome"),
         F.lit(None).cast("string").alias("stock_id"), F.lit(None).cast("int").alias("available"),
+        "quantity", F.lit(None).cast("bigint").alias("price_cents"),
     )
     live = req.join(stocked, "medicine_id", "left_semi")
     stream = (
-        candidates.select("medicine_id", F.lit(0).alias("kind"), "day", "stock_id", "quantity",
+        candidates.select("medicine_id", F.lit(0).alias("kind"), "day", "stock_id", "quantity", "price_cents",
                           F.lit(None).cast("bigint").alias("request_seq"))
         .unionByName(live.select("medicine_id", F.lit(1).alias("kind"), "day",
-                                 F.lit(None).cast("string").alias("stock_id"), "quantity", "request_seq"))
+                                 F.lit(None).cast("string").alias("stock_id"), "quantity",
+                                 F.lit(None).cast("bigint").alias("price_cents"), "request_seq"))
     )
     # batches first in (expiry, stock_id) order, then requests in request_seq order
     ordered = stream.repartition("medicine_id").sortWithinPartitions(
@@ -106,13 +109,10 @@ def allocate_sales(valid: DataFrame, stock: DataFrame) -> DataFrame:
         "request_seq",
     )
     drawn = ordered.mapInPandas(fefo_pass.allocate_partition, fefo_pass.OUTPUT_SCHEMA)
-    prices = stock.select("stock_id", "selling_price")
-    outcomes = drawn.unionByName(hopeless)
-    return outcomes.join(valid.select("request_seq", "quantity_value"), "request_seq").join(
-        prices, "stock_id", "left"
-    ).select(
+    amount = money(F.col("quantity").cast("decimal(20,0)") * F.col("price_cents") / 100)
+    return drawn.unionByName(hopeless).select(
         "request_seq", "outcome", "stock_id", "available",
-        F.when(F.col("outcome") == "ok", money(F.col("quantity_value") * F.col("selling_price"))).alias("amount"),
+        F.when(F.col("outcome") == "ok", amount).alias("amount"),
     )
 
 
@@ -172,10 +172,11 @@ def post_sales(
         F.col("amount").cast("decimal(18,2)").alias("total_amount"), "payment_method",
         "customer_name", "customer_contact",
     )
-    prices = stock.select("stock_id", "selling_price")
-    lines = accepted.join(prices, "stock_id").select(
+    # the amount is quantity x batch price exactly, so the price is recovered without a join
+    lines = accepted.select(
         format_id("BD", "_num").alias("bill_detail_id"), format_id("BILL", "_num").alias("bill_id"),
-        "medicine_id", F.col("quantity").cast("int"), "selling_price",
+        "medicine_id", F.col("quantity").cast("int"),
+        (F.col("amount") / F.col("quantity")).cast("decimal(12,2)").alias("selling_price"),
     )
     new_stock = stock_after_draws(stock_raw, accepted.select("request_seq", "outcome", "stock_id"),
                                   accepted.select("request_seq", F.col("quantity").alias("quantity_value")))
