@@ -51,3 +51,8 @@ def reuse(df: DataFrame) -> DataFrame:
     executor recomputes from the checkpoint, not from the raw scan.
     """
     return df.checkpoint(eager=True)
+
+
+def lookup_rows(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` appears in ``keys`` (a bulk form of point lookups)."""
+    return df.join(keys.select(key).distinct(), key, "left_semi")

@@ -47,9 +47,14 @@ def known_batches(stock: DataFrame, medicine: DataFrame) -> DataFrame:
     return stock.join(medicine.select("medicine_id", "medicine_name"), "medicine_id")
 
 
-def stock_list(stock: DataFrame, medicine: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Every batch of a known medicine with name and status, soonest expiry first."""
-    rows = known_batches(stock, medicine).withColumn("status", status_of(as_of)).withColumn("_c", expiry_class())
+def stock_list(stock: DataFrame, medicine: DataFrame, as_of: dt.date | str, status: str = "all") -> DataFrame:
+    """Batches of known medicines with name and status, soonest expiry first.
+
+    ``status`` is one of the inventory filters ('expired', 'out_of_stock',
+    'low_stock', 'in_stock'); any other value lists every batch.
+    """
+    rows = known_batches(stock, medicine).filter(filter_condition(status, as_of))
+    rows = rows.withColumn("status", status_of(as_of)).withColumn("_c", expiry_class())
     ranked = with_position(rows, ["_c", "expiry_date", "stock_id"])
     return ranked.select(
         "position", "stock_id", "medicine_id", "medicine_name", "batch_no", "expiry_date",
@@ -133,16 +138,25 @@ def stock_alerts(stock: DataFrame, medicine: DataFrame, as_of: dt.date | str, k:
     )
 
 
-def product_stock_totals(medicine: DataFrame, stock: DataFrame) -> DataFrame:
-    """Every medicine with its summed quantity over all batches (0 if none), in id order.
+def product_stock_totals(medicine: DataFrame, stock: DataFrame, search: str | None = None,
+                         sort_by: str = "id") -> DataFrame:
+    """Every medicine with its summed quantity over all batches (0 if none), numbered in order.
 
-    Stock is aggregated per medicine before the join.
+    ``search`` keeps medicines whose name or id matches '%search%' case-insensitively
+    (untrimmed; '%' and '_' act as wildcards, a backslash is literal). ``sort_by``
+    is 'name' (lower-cased name, then id) or anything else for id order. Stock is
+    aggregated per medicine before the join.
     """
+    meds = medicine
+    if search:
+        pattern = F.lit("%" + search.lower().replace("\\", "\\\\") + "%")
+        meds = meds.filter(F.like(F.lower("medicine_name"), pattern) | F.like(F.lower("medicine_id"), pattern))
     per_med = stock.groupBy("medicine_id").agg(F.sum("quantity").alias("q"))
-    rows = medicine.join(per_med, "medicine_id", "left").withColumn(
+    rows = meds.join(per_med, "medicine_id", "left").withColumn(
         "total_quantity", F.coalesce("q", F.lit(0)).cast("bigint")
     )
-    return with_position(rows, ["medicine_id"]).select(
+    order = [F.lower("medicine_name"), "medicine_id"] if sort_by == "name" else ["medicine_id"]
+    return with_position(rows, order).select(
         "position", "medicine_id", "medicine_name", "description", "total_quantity"
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispensary.functions.labels import html_escape
+from dispensary.functions.labels import html_escape, money_text, short_date
 from dispensary.operators.common import money, once, zero_money
 
 
@@ -39,10 +39,6 @@ def invoice_totals(bill: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _money_text(c):
-    return F.format_number(F.round(c, 2), 2)
-
-
 def invoice_documents(bill: DataFrame, lines: DataFrame) -> DataFrame:
     """One escaped HTML invoice per bill: header, numbered lines and grand total, or 'No items found.'.
 
@@ -52,7 +48,7 @@ def invoice_documents(bill: DataFrame, lines: DataFrame) -> DataFrame:
     row = F.format_string(
         "<tr><td>%d</td><td>%s</td><td>%d</td><td>%s</td><td>%s</td></tr>",
         F.col("line_no"), html_escape("medicine_name"), F.col("quantity"),
-        _money_text(F.col("selling_price")), _money_text(F.col("line_total")),
+        money_text(F.col("selling_price")), money_text(F.col("line_total")),
     )
     per_bill = lines.groupBy("bill_id").agg(
         F.sort_array(F.collect_list(F.struct("line_no", row.alias("html")))).alias("rows"),
@@ -60,7 +56,7 @@ def invoice_documents(bill: DataFrame, lines: DataFrame) -> DataFrame:
     )
     header = F.format_string(
         "<h2>Invoice %s</h2><p>Date: %s</p><p>Customer: %s</p><p>Contact: %s</p><p>Payment: %s</p>",
-        html_escape("bill_id"), F.date_format("bill_date", "dd-MM-yyyy"),
+        html_escape("bill_id"), short_date("bill_date"),
         html_escape(F.coalesce("customer_name", F.lit("-"))),
         html_escape(F.coalesce("customer_contact", F.lit("-"))),
         html_escape(F.coalesce("payment_method", F.lit("-"))),
@@ -69,7 +65,7 @@ def invoice_documents(bill: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit("<table><tr><th>#</th><th>Medicine</th><th>Qty</th><th>Price</th><th>Total</th></tr>"),
         F.array_join(F.transform("rows", lambda r: r["html"]), ""),
         F.lit("<tr><td colspan=\"4\">Grand Total</td><td>"),
-        _money_text(F.col("grand_total")),
+        money_text(F.col("grand_total")),
         F.lit("</td></tr></table>"),
     )
     body = F.when(F.col("rows").isNull(), F.lit("<p>No items found.</p>")).otherwise(table)

@@ -50,3 +50,15 @@ def test_labels(spark):
     assert one(spark, day_label("v"), dt.date(2024, 5, 1), "v date") == "01 May"
     assert one(spark, html_escape("v"), "<a href=\"x\">Tom & Jerry's</a>") == \
         "&lt;a href=&quot;x&quot;&gt;Tom &amp; Jerry&#039;s&lt;/a&gt;"
+
+
+def test_more_labels(spark):
+    from dispensary.functions import date_label, money_text, month_label, or_default, short_date
+    ts = dt.datetime(2024, 5, 31, 21, 5)
+    assert one(spark, month_label("v"), ts, "v timestamp_ntz") == "May 2024"
+    assert one(spark, date_label("v"), ts, "v timestamp_ntz") == "31 May 2024"
+    assert one(spark, short_date("v"), ts, "v timestamp_ntz") == "31-05-2024"
+    assert one(spark, money_text("v"), Decimal("1234.505"), "v decimal(12,3)") == "1,234.51"
+    assert one(spark, or_default("v", "-"), "") == "-"
+    assert one(spark, or_default("v", "-"), None) == "-"
+    assert one(spark, or_default("v", "-"), "x") == "x"

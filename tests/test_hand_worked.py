@@ -157,3 +157,23 @@ def test_leap_february_and_empty_month(spark):
     assert days.count() == 29
     summary = reports.sales_summary(bill, "2024-02").first()
     assert (summary.sales_total, summary.bill_count, summary.avg_bill) == (D("0.00"), 0, D("0.00"))
+
+
+def test_stock_list_status_filter(medicine, stock):
+    assert ids(inventory.stock_list(stock, medicine, AS_OF, "expired").orderBy("position")) == ["S006", "S001"]
+    assert ids(inventory.stock_list(stock, medicine, AS_OF, "low_stock").orderBy("position")) == ["S002", "S003"]
+    assert inventory.stock_list(stock, medicine, AS_OF, "unknown").count() == 8
+
+
+def test_product_totals_search_and_sort(medicine, stock):
+    got = inventory.product_stock_totals(medicine, stock, search="1_0", sort_by="name").orderBy("position")
+    # '_' is a wildcard: 'Cetirizine 10 mg' does not match '1_0', 'Ibuprofen 200 mg' neither; ids do not
+    assert ids(got, "medicine_id") == []
+    got = inventory.product_stock_totals(medicine, stock, search="MG", sort_by="name").orderBy("position")
+    assert ids(got, "medicine_id") == ["P001", "P003", "P002", "P004"]
+
+
+def test_lookup_rows(spark, stock_raw):
+    from dispensary.operators.common import lookup_rows
+    keys = spark.createDataFrame([("S002",), ("S999",), ("S002",)], "stock_id string")
+    assert ids(lookup_rows(stock_raw, keys, "stock_id")) == ["S002"]
