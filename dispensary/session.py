@@ -2,7 +2,8 @@
 
 On a cluster, pass the master and the shared ``checkpoint_dir`` from the
 deployment; locally the defaults run on all cores. Adaptive execution is on so
-shuffle partitions coalesce and skewed join partitions split at run time.
+shuffle partitions coalesce and skewed join partitions split at run time, and
+streaming state lives in RocksDB on local disk rather than on the heap.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master:
         builder = builder.master(master)
