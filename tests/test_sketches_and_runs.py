@@ -93,3 +93,27 @@ def test_chart_series_parses(spark, sf0001):
     trailing = reports.trailing_daily_sales(spark, sf0001).orderBy("sale_day").collect()
     assert doc["labels"] == [r.label for r in trailing]
     assert [round(v, 2) for v in doc["values"]] == [float(r.sales_total) for r in trailing]
+
+
+def test_csv_source_reads_with_declared_schema(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # a made-up vendor extract in CSV form
+    with open(os.path.join(folder, "vendor.csv"), "w") as f:
+        f.write("vendor_id,name,phone,address\nV001,Acme Pharma ,555-0101,\nV002,Medline,,Zone 2\n")
+    df = read_table(spark, folder, "vendor", fmt="csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] * 4
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [("V001", "Acme Pharma ", "555-0101", None), ("V002", "Medline", None, "Zone 2")]
+
+
+def test_conform_frame_casts_external_columns(spark):
+    from dispensary.sources.tables import conform_frame
+    # a made-up frame as a database driver might return it: numbers as text, extra columns
+    raw = spark.createDataFrame([("S1", "P1", "B1", "2024-01-01", "7", "1.50", "x")],
+                                "stock_id string, medicine_id string, batch_no string, expiry_date string, "
+                                "quantity string, selling_price string, extra string")
+    df = conform_frame(raw, "stock_batch")
+    assert df.columns == ["stock_id", "medicine_id", "batch_no", "expiry_date", "quantity", "selling_price"]
+    assert dict(df.dtypes)["quantity"] == "int" and dict(df.dtypes)["selling_price"] == "decimal(12,2)"
+    with pytest.raises(SchemaMismatch):
+        conform_frame(raw.drop("quantity"), "stock_batch")
