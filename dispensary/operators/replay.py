@@ -111,9 +111,10 @@ def replay_day(
     receive = purchase_request.filter((F.col("form") == "receive") & on_days("posted_at", d, d))
     lines = reuse(purchasing.validate_purchase_lines(receive))
     accepted = lines.filter(F.col("outcome") == "accepted")
-    line_meds, _ = purchasing.upsert_medicines(accepted, medicine)
+    in_time = ("posted_at", "request_seq", "line_no")
+    line_meds, _ = purchasing.upsert_medicines(accepted, medicine, in_time)
     with_meds = accepted.join(line_meds.select("request_seq", "line_no", "medicine_id"), ["request_seq", "line_no"])
-    with_ids = reuse(purchasing.batch_ids(with_meds, stock_raw))
+    with_ids = reuse(purchasing.batch_ids(with_meds, stock_raw, in_time))
     receipt_events = with_ids.select(
         F.format_string("receipt:%d:%d", "request_seq", "line_no").alias("event_id"),
         "medicine_id", F.lit("receipt").alias("event"), F.col("posted_at").alias("ts"),
@@ -189,7 +190,8 @@ def replay_day(
     posts = reuse(played.unionByName(rejected_sales).unionByName(rejected_lines).unionByName(settled))
 
     ok = posts.filter((F.col("kind") == "sale") & (F.col("outcome") == "ok"))
-    numbered = assign_ids(ok, ["seq"], max_id_number(bill, "bill_id", 4), "BILL", "bill_id")
+    # bills are numbered in the order the replay accepted them
+    numbered = assign_ids(ok, ["ts", "seq"], max_id_number(bill, "bill_id", 4), "BILL", "bill_id")
     bills = numbered.join(requests.select(F.col("request_seq").alias("seq"), clean("emp_id").alias("emp_id"),
                                           clean("payment_method").alias("payment_method"),
                                           clean("customer_name").alias("customer_name"),

@@ -262,3 +262,132 @@ def apply_changes(changes, medicine, stock, vendor, staff):
         else:
             out[seq] = "unknown_action"
     return out, meds, {k: tuple(v) for k, v in batches.items()}, vendors, accounts
+
+
+# ------------------------------------------------------------------ one day replayed in time order
+
+def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine, bills, staff):
+    """Outcome per post of ``day``: sales as post_sales, receipt lines as post_purchases, stock edits as
+    apply_changes, all in time order (edits, then receipts, then sales at the same instant)."""
+    batches = {s["stock_id"]: [s["medicine_id"], s["batch_no"], ymd(s["expiry_date"]), s["quantity"],
+                               s["selling_price"]] for s in stock}
+    pair_ids = {}
+    for sid in sorted(batches):
+        pair_ids.setdefault((batches[sid][0], batches[sid][1]), sid)
+    names = {}
+    for m in sorted(medicine, key=lambda m: m["medicine_id"]):
+        names.setdefault(m["medicine_name"].lower(), m["medicine_id"])
+    next_p = max([id_number(m["medicine_id"], 1) for m in medicine] or [0])
+    next_s = max([id_number(k, 1) for k in batches] or [0])
+    number = max([id_number(b["bill_id"], 4) for b in bills] or [0])
+    accounts = {(a["role"], a["account_id"]) for a in staff}
+
+    events = []
+    for r in sale_requests:
+        if r["request_ts"].date() == day:
+            events.append((r["request_ts"], 2, r["request_seq"], 0, "sale", r))
+    by_req = defaultdict(list)
+    for ln in purchase_requests:
+        if ln["form"] == "receive" and ln["posted_at"].date() == day:
+            by_req[ln["request_seq"]].append(ln)
+    for seq, ls in by_req.items():
+        for ln in ls:
+            events.append((ln["posted_at"], 1, seq, ln["line_no"], "receipt", ln))
+    for c in changes:
+        if c["posted_at"].date() == day and c["action"] in ("update_stock", "delete_stock", "create_user",
+                                                             "register", "delete_user"):
+            events.append((c["posted_at"], 0, c["change_seq"], 0, "edit", c))
+    events.sort(key=lambda e: e[:4])
+
+    # receipt line outcomes depend only on their own request
+    line_outcome = {}
+    for seq, ls in by_req.items():
+        ls = sorted(ls, key=lambda x: x["line_no"])
+        bad_header = trim(ls[0]["vendor_id"]) == "" or trim(ls[0]["purchase_date"]) == ""
+        stopped = False
+        for ln in ls:
+            key = (seq, ln["line_no"])
+            if bad_header:
+                line_outcome[key] = "bad_header"
+            elif stopped:
+                line_outcome[key] = "skipped"
+            elif any(trim(ln[c]) == "" for c in ("medicine_name", "description", "admin_id", "batch_no",
+                                                  "expiry_date")):
+                line_outcome[key], stopped = "missing_field", True
+            elif php_int(ln["quantity"]) <= 0 or php_number(ln["cost_price"]) <= 0 \
+                    or php_number(ln["selling_price"]) <= 0:
+                line_outcome[key], stopped = "bad_amount", True
+            else:
+                line_outcome[key] = "accepted"
+
+    out = {}
+    for ts, _, seq, line_no, kind, e in events:
+        if kind == "edit":
+            a, f = e["action"], e["form"] or {}
+            if a in ("create_user", "register"):
+                role = "admin" if a == "register" and f.get("role") == "admin" else "employee"
+                if "" not in (trim(e["record_id"]), trim(f.get("username")), trim(f.get("email"))):
+                    accounts.add((role, trim(e["record_id"])))
+                continue
+            if a == "delete_user":
+                accounts.discard(("employee", e["record_id"]))
+                continue
+            sid = trim(e["record_id"])
+            if a == "update_stock" and sid == "":
+                out[("edit", seq, None)] = ("invalid_id",)
+            elif sid not in batches:
+                out[("edit", seq, None)] = ("not_found",)
+            elif a == "update_stock":
+                b = batches[sid]
+                b[2] = ymd(f.get("expiry_date"))
+                b[3], b[4] = php_int(f.get("quantity")), cents(php_number(f.get("selling_price")))
+                out[("edit", seq, None)] = ("updated",)
+            else:
+                if batches[sid][2] is None or batches[sid][2] < ts.date():
+                    del batches[sid]
+                    out[("edit", seq, None)] = ("deleted",)
+                else:
+                    out[("edit", seq, None)] = ("not_expired",)
+        elif kind == "receipt":
+            outcome = line_outcome[(seq, line_no)]
+            out[("receipt", seq, line_no)] = (outcome,)
+            if outcome != "accepted":
+                continue
+            name = trim(e["medicine_name"]).lower()
+            if name not in names:
+                next_p += 1
+                names[name] = fmt("P", next_p)
+            mid = names[name]
+            pair = (mid, trim(e["batch_no"]))
+            if pair not in pair_ids:
+                next_s += 1
+                pair_ids[pair] = fmt("S", next_s)
+            sid = pair_ids[pair]
+            q, exp, price = php_int(e["quantity"]), ymd(trim(e["expiry_date"])), cents(php_number(e["selling_price"]))
+            if sid in batches:
+                b = batches[sid]
+                b[2], b[3], b[4] = exp, b[3] + q, price
+            else:
+                batches[sid] = [mid, pair[1], exp, q, price]
+        else:
+            employees = {i for r, i in accounts if r == "employee"}
+            outcome, qty = validate_sale(e, employees)
+            key = ("sale", seq, None)
+            if outcome != "ok":
+                out[key] = (outcome, None, None, None, None)
+                continue
+            med = trim(e["medicine_id"])
+            cands = [(b[2], k) for k, b in batches.items()
+                     if b[0] == med and b[3] > 0 and b[2] is not None and b[2] >= ts.date()]
+            if not cands:
+                out[key] = ("no_stock", None, None, None, None)
+                continue
+            sid = min(cands)[1]
+            b = batches[sid]
+            if qty > b[3]:
+                out[key] = ("insufficient_stock", sid, b[3], None, None)
+                continue
+            b[3] -= qty
+            number += 1
+            out[key] = ("ok", sid, None, qty * b[4], fmt("BILL", number))
+    return out
