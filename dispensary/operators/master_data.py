@@ -3,8 +3,10 @@
 Edit posts apply one at a time in change_seq order, each seeing the tables as
 earlier ones left them. Every rule here has a state that only the last
 state-setting change before a post decides (an add or create sets "present",
-a remove or delete clears it), so each post's outcome is a window over its
-key's earlier changes rather than a sequential loop.
+a remove or delete clears it), so each post's outcome comes from "the last
+setting change before it" (a chunked scan, see ``numbering.last_before``) and
+per-record aggregates, never from a sequential loop or a window holding all of
+one record's changes.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.dates import ZERO_DATE, parse_ymd
 from dispensary.functions.numbers import php_float, php_int
 from dispensary.functions.text import clean
 from dispensary.operators.common import as_date, date_lit, reuse
+from dispensary.operators.numbering import last_before, with_key_aggregate
 
 NEVER_SEQ = 1 << 62
 
@@ -27,27 +30,24 @@ def actions(changes: DataFrame, *names: str) -> DataFrame:
     return changes.filter(F.col("action").isin(*names))
 
 
-def _before(key: list[str]) -> Window:
-    return Window.partitionBy(*key).orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
+def _with_state(df: DataFrame, key: list[str], sets: Column, initial: str) -> DataFrame:
+    """Add ``_present`` (presence just before each change) and ``_final`` (after all changes).
 
-
-def _whole(key: list[str]) -> Window:
-    return Window.partitionBy(*key)
-
-
-def _state_before(key: list[str], sets: Column, initial: Column) -> Column:
-    """Presence just before each change: the last state-setting change before it, else ``initial``.
-
-    ``sets`` is True for a change that makes the key present, False for one that
-    removes it and NULL for one that leaves it as it is.
+    ``sets`` is True for a change that makes the key present, False for one
+    that removes it and NULL for one that leaves it as it is; without an
+    earlier setting change, the key's presence is ``initial``.
     """
-    return F.coalesce(F.last(sets, ignorenulls=True).over(_before(key)), initial)
+    df = df.withColumn("_sets", sets)
+    df = last_before(df, key, "change_seq", F.col("_sets"), "_prev")
+    df = with_key_aggregate(df, key, F.max_by("_sets", F.when(F.col("_sets").isNotNull(), F.col("change_seq"))),
+                            "_last")
+    return df.withColumn("_present", F.coalesce("_prev", initial)).withColumn(
+        "_final", F.coalesce("_last", initial)).drop("_prev", "_last")
 
 
-def _state_after_all(key: list[str], sets: Column, initial: Column) -> Column:
-    return F.coalesce(F.last(sets, ignorenulls=True).over(
-        Window.partitionBy(*key).orderBy("change_seq").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.unboundedFollowing)), initial)
+def _first_seq(df: DataFrame, key: list[str], condition: Column, name: str) -> DataFrame:
+    """Add ``name``: the smallest change_seq of the key's changes meeting ``condition``."""
+    return with_key_aggregate(df, key, F.min(F.when(condition, F.col("change_seq"))), name)
 
 
 def _exists_in(df: DataFrame, keys: DataFrame, left_on: list, name: str) -> DataFrame:
@@ -104,7 +104,7 @@ def delete_medicines(changes: DataFrame, medicine: DataFrame, stock: DataFrame)
     t = _exists_in(t, medicine.select("medicine_id"), ["medicine_id"], "_exists")
     t = _exists_in(t, stock.select("medicine_id"), ["medicine_id"], "_stocked")
     can = (F.col("medicine_id") != "") & ~F.col("_stocked") & F.col("_exists")
-    t = t.withColumn("_first", F.min(F.when(can, F.col("change_seq"))).over(_whole(["medicine_id"])))
+    t = _first_seq(t, ["medicine_id"], can, "_first")
     outcome = (
         F.when(F.col("medicine_id") == "", "invalid_id")
         .when(F.col("_stocked"), "has_stock")
@@ -182,7 +182,7 @@ def purge_expired_keyed(changes: DataFrame, stock_raw: DataFrame) -> tuple[DataF
     t = t.join(stock_raw.select("stock_id", F.col("expiry_date").alias("_exp"), F.lit(True).alias("_exists")),
                "stock_id", "left")
     can = F.coalesce(F.col("_exists"), F.lit(False)) & _expired_on(F.col("_exp"), F.col("_day"))
-    t = t.withColumn("_first", F.min(F.when(can, F.col("change_seq"))).over(_whole(["stock_id"])))
+    t = _first_seq(t, ["stock_id"], can, "_first")
     outcome = (
         F.when(F.col("_exists").isNull(), "not_found")
         .when(F.col("_first").isNull() | (F.col("change_seq") < F.col("_first")), "not_expired")
@@ -220,15 +220,13 @@ def apply_vendor_changes(changes: DataFrame, vendor: DataFrame) -> tuple[DataFra
     )
     t = _exists_in(t, vendor.select("vendor_id"), ["vendor_id"], "_orig")
     sets = F.when(F.col("action") == "add_vendor", F.lit(True)).when(F.col("action") == "remove_vendor", F.lit(False))
-    t = t.withColumn("_sets", sets).withColumn("_present", _state_before(["vendor_id"], F.col("_sets"), F.col("_orig")))
+    t = _with_state(t, ["vendor_id"], sets, "_orig")
     outcome = (
         F.when(F.col("action") == "add_vendor", F.when(F.col("_present"), "exists").otherwise("added"))
         .when(F.col("action") == "update_vendor", F.when(F.col("_present"), "updated").otherwise("not_found"))
         .otherwise(F.when(F.col("_present"), "removed").otherwise("not_found"))
     )
-    t = t.withColumn("outcome", outcome).withColumn(
-        "_final", _state_after_all(["vendor_id"], F.col("_sets"), F.col("_orig"))
-    )
+    t = t.withColumn("outcome", outcome)
     out = t.select("change_seq", "vendor_id", "action", "outcome")
     per_id = t.groupBy("vendor_id").agg(
         F.first("_final").alias("_final"),
@@ -276,13 +274,13 @@ def apply_account_changes(posts: DataFrame, staff_account: DataFrame) -> tuple[D
     key = ["role", "account_id"]
     t = _exists_in(posts, staff_account.select("role", "account_id"), key, "_orig")
     sets = F.when(creating & ~missing, F.lit(True)).when(~creating, F.lit(False))
-    t = t.withColumn("_sets", sets).withColumn("_present", _state_before(key, F.col("_sets"), F.col("_orig")))
+    t = _with_state(t, key, sets, "_orig")
     outcome = (
         F.when(creating & missing, "missing_field")
         .when(creating, F.when(F.col("_present"), "exists").otherwise("created"))
         .otherwise(F.when(F.col("_present"), "deleted").otherwise("not_found"))
     )
-    t = t.withColumn("outcome", outcome).withColumn("_final", _state_after_all(key, F.col("_sets"), F.col("_orig")))
+    t = t.withColumn("outcome", outcome)
     out = t.select("change_seq", "action", "role", "account_id", "outcome")
     created_seq = F.when(F.col("outcome") == "created", F.col("change_seq"))
     per_key = t.groupBy(*key).agg(
@@ -339,12 +337,11 @@ def apply_change_requests(
     st = st.join(stock_raw.select("stock_id", "medicine_id", F.col("expiry_date").alias("_orig_exp"),
                                   F.lit(True).alias("_exists")), "stock_id", "left")
     is_upd = F.col("action") == "update_stock"
-    st = st.withColumn("_exists", F.coalesce("_exists", F.lit(False))).withColumn(
-        "_exp_now", F.coalesce(F.last(F.when(is_upd & F.col("_exists"), F.col("_expiry")), ignorenulls=True)
-                               .over(_before(["stock_id"])), F.col("_orig_exp"))
-    )
+    st = st.withColumn("_exists", F.coalesce("_exists", F.lit(False)))
+    st = last_before(st, ["stock_id"], "change_seq", F.when(is_upd & F.col("_exists"), F.col("_expiry")), "_exp_set")
+    st = st.withColumn("_exp_now", F.coalesce("_exp_set", "_orig_exp"))
     can_del = ~is_upd & F.col("_exists") & _expired_on(F.col("_exp_now"), F.col("_day"))
-    st = st.withColumn("_gone", F.min(F.when(can_del, F.col("change_seq"))).over(_whole(["stock_id"])))
+    st = _first_seq(st, ["stock_id"], can_del, "_gone")
     after_gone = F.col("_gone").isNotNull() & (F.col("change_seq") > F.col("_gone"))
     st_outcome = (
         F.when(is_upd & (F.col("stock_id") == ""), "invalid_id")
@@ -375,7 +372,7 @@ def apply_change_requests(
     is_del = F.col("action") == "delete_product"
     stocked = F.coalesce(F.col("_stock_until"), F.lit(0)) > F.col("change_seq")
     can = is_del & (F.col("medicine_id") != "") & ~stocked & F.col("_exists")
-    md = md.withColumn("_gone", F.min(F.when(can, F.col("change_seq"))).over(_whole(["medicine_id"])))
+    md = _first_seq(md, ["medicine_id"], can, "_gone")
     gone_before = F.col("_gone").isNotNull() & (F.col("change_seq") > F.col("_gone"))
     md_outcome = (
         F.when(is_del, F.when(F.col("medicine_id") == "", "invalid_id").when(stocked, "has_stock")

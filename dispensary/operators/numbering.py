@@ -86,3 +86,40 @@ def assign_ids(rows: DataFrame, order: list, base: DataFrame, prefix: str, id_na
     """
     numbered = with_position(rows, order, "_n")
     return numbered.withColumn(id_name, format_id(prefix, F.col("_n") + base.scalar())).drop("_n")
+
+
+def last_before(df: DataFrame, key: list[str], order: str, value: Column, name: str,
+                chunk: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` among rows of the same key with a smaller ``order``.
+
+    A window over each key would put a hot key's rows in one task. Rows are cut
+    into chunks of ``chunk`` consecutive ``order`` values instead: each
+    (key, chunk) is scanned on its own, so a window partition holds at most
+    ``chunk`` rows, and the value carried in from earlier chunks comes from a
+    summary with one row per (key, chunk), scanned per key.
+    """
+    tagged = df.withColumn("_chunk", F.floor(F.col(order) / chunk)).withColumn("_value", value)
+    inside = Window.partitionBy(*key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.last("_value", ignorenulls=True).over(inside))
+    summary = tagged.groupBy(*key, "_chunk").agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order))).alias("_chunk_last"))
+    earlier = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*key, "_chunk", F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carry"))
+    return join_on_key(local, carried, [*key, "_chunk"]).withColumn(
+        name, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_chunk", "_value", "_local", "_carry")
+
+
+def join_on_key(df: DataFrame, per_key: DataFrame, key: list[str]) -> DataFrame:
+    """Left join of per-key values onto rows, treating NULL key values as equal."""
+    renamed = per_key.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(key)],
+                             *[c for c in per_key.columns if c not in key])
+    cond = F.lit(True)
+    for i, k in enumerate(key):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_pk{i}"))
+    return df.join(renamed, cond, "left").drop(*[f"_pk{i}" for i in range(len(key))])
+
+
+def with_key_aggregate(df: DataFrame, key: list[str], aggregate: Column, name: str) -> DataFrame:
+    """Add ``name``: an aggregate over all rows of the same key, computed by grouping
+    (combined map-side, so a hot key never meets in one task) and joined back."""
+    return join_on_key(df, df.groupBy(*key).agg(aggregate.alias(name)), key)

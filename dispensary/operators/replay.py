@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.dates import parse_ymd
@@ -50,28 +50,27 @@ class Replay:
 def employees_at_sales(sale_posts: DataFrame, account_outcomes: DataFrame, employee: DataFrame) -> DataFrame:
     """Per sale post: whether its employee account existed at the post's time.
 
-    The last creation or removal of that employee id posted before the sale
-    decides; without one, the original account list does.
+    The last creation or removal of that employee id posted at or before the
+    sale decides; without one, the original account list does. Each employee's
+    account posts of the day are few, so they are gathered into one sorted list
+    per employee and joined to the sales, instead of ordering every sale of a
+    busy employee in one window.
     """
     events = account_outcomes.filter(
         (F.col("role") == "employee") & F.col("outcome").isin("created", "deleted")
-    ).select(
-        F.col("account_id").alias("emp_id"), F.col("posted_at").alias("_ts"), F.lit(0).alias("_rank"),
-        F.col("change_seq").alias("_seq"), (F.col("outcome") == "created").alias("_sets"),
-        F.lit(None).cast("bigint").alias("request_seq"),
+    ).groupBy(F.col("account_id").alias("emp_id")).agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.col("posted_at").alias("ts"), F.col("change_seq").alias("seq"),
+            (F.col("outcome") == "created").alias("present"),
+        ))).alias("_events")
     )
-    sales_side = sale_posts.select(
-        "emp_id", F.col("request_ts").alias("_ts"), F.lit(2).alias("_rank"), F.col("request_seq").alias("_seq"),
-        F.lit(None).cast("boolean").alias("_sets"), "request_seq",
-    )
-    w = Window.partitionBy("emp_id").orderBy("_ts", "_rank", "_seq").rowsBetween(Window.unboundedPreceding, 0)
     original = employee.select("emp_id", F.lit(True).alias("_orig")).distinct()
+    before = F.filter("_events", lambda e: e["ts"] <= F.col("request_ts"))
+    state = F.when(F.size(before) > 0, F.element_at(before, -1)["present"])
     return (
-        sales_side.unionByName(events)
-        .withColumn("_state", F.last("_sets", ignorenulls=True).over(w))
-        .filter(F.col("request_seq").isNotNull())
-        .join(original, "emp_id", "left")
-        .select("request_seq", F.coalesce("_state", "_orig", F.lit(False)).alias("known_then"))
+        sale_posts.select("request_seq", "request_ts", "emp_id")
+        .join(events, "emp_id", "left").join(original, "emp_id", "left")
+        .select("request_seq", F.coalesce(state, "_orig", F.lit(False)).alias("known_then"))
     )
 
 
