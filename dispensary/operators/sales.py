@@ -151,7 +151,7 @@ def post_sales(
     numbered outcomes, which every other output derives from, so the ordered
     allocation pass runs once.
     """
-    checked = validate_sale_requests(requests, employee)
+    checked = reuse(validate_sale_requests(requests, employee))
     valid = checked.filter(F.col("outcome") == "ok")
     alloc = allocate_sales(valid, stock)
     outcomes = checked.join(alloc.withColumnRenamed("outcome", "_alloc"), "request_seq", "left").select(
