@@ -14,8 +14,8 @@ def once(df: DataFrame, *key: str) -> DataFrame:
 
 
 def ts_lit(day: dt.date) -> Column:
-    """Midnight of a calendar day as a TIMESTAMP_NTZ literal."""
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    """Midnight of a calendar day as a TIMESTAMP_NTZ literal, built from text so no time zone applies."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def on_days(ts: Column | str, first: dt.date, last: dt.date) -> Column:
