@@ -8,10 +8,12 @@ from dispensary.plans import replay
 from tests import models
 
 
-@pytest.mark.parametrize("day", [dt.date(2024, 6, 1), dt.date(2024, 6, 17)])
-def test_replay_matches_model(spark, sf001, out_dir, day):
-    got = replay.replay_day_of_posts(spark, sf001, day=day, out=out_dir)
-    expected = models.replay_day(day, *(models.load(sf001, n) for n in (
+@pytest.mark.parametrize("which,day", [("sf001", dt.date(2024, 6, 1)), ("sf001", dt.date(2024, 6, 17)),
+                                       ("odd", dt.date(2024, 6, 3))])
+def test_replay_matches_model(request, spark, out_dir, which, day):
+    root = request.getfixturevalue(which)
+    got = replay.replay_day_of_posts(spark, root, day=day, out=out_dir)
+    expected = models.replay_day(day, *(models.load(root, n) for n in (
         "sale_request", "purchase_request", "change_request", "stock_batch", "medicine", "bill", "staff_account")))
     rows = {}
     for r in got.collect():
