@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.dates import parse_ymd
-from dispensary.functions.ids import format_id
 from dispensary.functions.text import clean
 from dispensary.operators import master_data, purchasing, replay_pass, sales
 from dispensary.operators.common import as_date, money, on_days, reuse
-from dispensary.operators.numbering import assign_ids, max_id_number, with_position
+from dispensary.operators.numbering import assign_ids, max_id_number
 
 _RANK = {"edit": 0, "receipt": 1, "sale": 2}
 
