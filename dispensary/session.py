@@ -12,7 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None, app_name: str = "dispensary") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "dispensary",
+                  initial_partitions: int | None = None) -> SparkSession:
+    """A session for these jobs.
+
+    ``shuffle_partitions`` fixes the shuffle width; on a cluster prefer
+    ``initial_partitions`` (about the largest shuffle's bytes / 128 MB), which
+    adaptive execution then coalesces down to its advisory partition size.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -29,6 +36,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_partitions:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
