@@ -8,37 +8,55 @@ from pyspark.sql import functions as F
 from dispensary.operators.common import once
 
 
-def _orphans(check: str, rows: DataFrame, col: str, targets: DataFrame) -> DataFrame:
-    """Rows whose ``col`` is NULL or matches no target id, and distinct such non-NULL values."""
-    ids = targets.select(F.col(targets.columns[0]).alias("_t")).distinct()
-    missing = rows.select(F.col(col).alias("_v")).join(ids, F.col("_v") == F.col("_t"), "left_anti")
-    return missing.agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("_v").alias("distinct_values")
-    ).select(F.lit(check).alias("check_name"), "rows", "distinct_values")
+def _ids(targets: DataFrame, flag: str) -> DataFrame:
+    return targets.select(F.col(targets.columns[0]).alias(f"_id_{flag}")).distinct().withColumn(flag, F.lit(True))
+
+
+def _checks_on(rows: DataFrame, checks: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Run every reference check of one (already de-duplicated) table in a single pass.
+
+    Each check is (check_name, column, target table whose first column holds the ids).
+    A row fails a check when its value is NULL or matches no target id.
+    """
+    flagged = rows.select(*{col for _, col, _ in checks})
+    aggs = []
+    for i, (name, col, targets) in enumerate(checks):
+        flag = f"_ok{i}"
+        flagged = flagged.join(_ids(targets, flag), F.col(col) == F.col(f"_id_{flag}"), "left").drop(f"_id_{flag}")
+        missing = F.col(flag).isNull()
+        aggs += [F.count_if(missing).alias(f"_rows{i}"),
+                 F.count_distinct(F.when(missing, F.col(col))).alias(f"_values{i}")]
+    totals = flagged.agg(*aggs)
+    # one aggregated row holds every check; stack turns it into one row per check
+    cells = ", ".join(f"'{name}', _rows{i}, _values{i}" for i, (name, _, _) in enumerate(checks))
+    return totals.selectExpr(f"stack({len(checks)}, {cells}) AS (check_name, rows, distinct_values)")
 
 
 def orphan_references(bill: DataFrame, bill_line: DataFrame, purchase: DataFrame, purchase_line: DataFrame,
                       staff_login: DataFrame, stock: DataFrame, medicine: DataFrame, vendor: DataFrame,
                       employee: DataFrame, admin: DataFrame) -> DataFrame:
-    """One row per reference check, comparing ids exactly; repeated rows count once."""
+    """One row per reference check, comparing ids exactly; repeated rows count once.
+
+    Each fact table is de-duplicated once and all of its checks share that pass.
+    """
     bills = once(bill, "bill_id")
-    lines = once(bill_line, "bill_detail_id")
     buys = once(purchase, "purchase_id")
-    buy_lines = once(purchase_line, "purchase_detail_id")
-    logins = staff_login.distinct()
-    checks = [
-        ("bill.emp_id", bills, "emp_id", employee),
-        ("bill_line.bill_id", lines, "bill_id", bills.select("bill_id")),
-        ("bill_line.medicine_id", lines, "medicine_id", medicine),
-        ("purchase.vendor_id", buys, "vendor_id", vendor),
-        ("purchase_line.purchase_id", buy_lines, "purchase_id", buys.select("purchase_id")),
-        ("purchase_line.medicine_id", buy_lines, "medicine_id", medicine),
-        ("purchase_line.admin_id", buy_lines, "admin_id", admin),
-        ("staff_login.emp_id", logins, "emp_id", employee),
-        ("stock_batch.medicine_id", stock, "medicine_id", medicine),
+    parts = [
+        _checks_on(bills, [("bill.emp_id", "emp_id", employee)]),
+        _checks_on(once(bill_line, "bill_detail_id"), [
+            ("bill_line.bill_id", "bill_id", bills.select("bill_id")),
+            ("bill_line.medicine_id", "medicine_id", medicine),
+        ]),
+        _checks_on(buys, [("purchase.vendor_id", "vendor_id", vendor)]),
+        _checks_on(once(purchase_line, "purchase_detail_id"), [
+            ("purchase_line.purchase_id", "purchase_id", buys.select("purchase_id")),
+            ("purchase_line.medicine_id", "medicine_id", medicine),
+            ("purchase_line.admin_id", "admin_id", admin),
+        ]),
+        _checks_on(staff_login.distinct(), [("staff_login.emp_id", "emp_id", employee)]),
+        _checks_on(stock, [("stock_batch.medicine_id", "medicine_id", medicine)]),
     ]
-    out = None
-    for name, rows, col, targets in checks:
-        part = _orphans(name, rows, col, targets)
-        out = part if out is None else out.unionByName(part)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
