@@ -2,7 +2,9 @@
 
 The printed invoice recomputes its grand total from its lines and leaves out
 lines of medicines no longer in the catalog; the stored bill total is kept as
-it was posted, so the two can differ.
+it was posted, so the two can differ. Repeated lines are verbatim copies, so
+after partitioning by bill_id they are dropped with a hash-aggregated distinct
+that needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dispensary.operators.common import money, once, zero_money
 
 def invoice_lines(bill_line: DataFrame, medicine: DataFrame) -> DataFrame:
     """Printable lines: known medicines only, numbered from 1 within each bill by detail id."""
-    lines = once(bill_line.repartition("bill_id"), "bill_id", "bill_detail_id")
+    lines = bill_line.repartition("bill_id").distinct()
     named = lines.join(medicine.select("medicine_id", "medicine_name"), "medicine_id")
     w = Window.partitionBy("bill_id").orderBy("bill_detail_id")
     return named.select(
@@ -79,7 +81,7 @@ def invoice_documents(bill: DataFrame, lines: DataFrame) -> DataFrame:
 
 def bill_reconciliation(bill: DataFrame, bill_line: DataFrame) -> DataFrame:
     """Bills whose stored total differs from the sum of all their lines (0 without lines)."""
-    lines = once(bill_line.repartition("bill_id"), "bill_id", "bill_detail_id")
+    lines = bill_line.repartition("bill_id").distinct()
     per_bill = lines.groupBy("bill_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity") * F.col("selling_price")).alias("s")
     )
