@@ -141,14 +141,21 @@ def inventory_search(terms: DataFrame, medicine: DataFrame, stock: DataFrame) ->
     ).join(qty, "medicine_id", "left")
 
     index = gram_index(medicine)
-    lit_terms = t.filter(F.col("_lit") != "")
+    # a term of at most three characters without wildcards is itself a gram: answer it from
+    # one aggregate row per gram instead of expanding it against every medicine holding it
+    plain_short = (F.col("_l") == F.col("_lit")) & (F.length("_lit") <= GRAM)
+    per_gram = index.join(meds.select("medicine_id", "_q"), "medicine_id").groupBy("gram").agg(
+        F.count(F.lit(1)).alias("match_count"), F.sum(F.coalesce("_q", F.lit(0))).alias("total_quantity"))
+    by_gram = t.filter(plain_short).join(per_gram, F.col("_lit") == F.col("gram")).select(
+        "term", "match_count", "total_quantity")
+    lit_terms = t.filter((F.col("_lit") != "") & ~plain_short)
     probes = _probe_gram(lit_terms.select("term", "_lit"), "term", index, F.col("_lit"))
     pattern = F.concat(F.lit("%"), _like_escape(F.col("_l")), F.lit("%"))
     cand = probes.join(index, "gram").join(meds, "medicine_id").join(lit_terms.select("term", "_l"), "term")
     matched = cand.filter(F.like(F.col("_lname"), pattern) | F.like(F.col("_lid"), pattern))
     by_literal = matched.groupBy("term").agg(
         F.count(F.lit(1)).alias("match_count"), F.sum(F.coalesce("_q", F.lit(0))).alias("total_quantity")
-    )
+    ).unionByName(by_gram)
 
     wild = t.filter(F.col("_lit") == "").withColumn("_len", F.length(F.regexp_replace("_l", "%", "")))
     longest_text = F.greatest(F.length("_lname"), F.length("_lid"))
