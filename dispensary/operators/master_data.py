@@ -27,6 +27,7 @@ NEVER_SEQ = 1 << 62
 
 
 def actions(changes: DataFrame, *names: str) -> DataFrame:
+    """The edit posts of the given actions."""
     return changes.filter(F.col("action").isin(*names))
 
 
