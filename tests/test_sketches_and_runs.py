@@ -117,3 +117,16 @@ def test_conform_frame_casts_external_columns(spark):
     assert dict(df.dtypes)["quantity"] == "int" and dict(df.dtypes)["selling_price"] == "decimal(12,2)"
     with pytest.raises(SchemaMismatch):
         conform_frame(raw.drop("quantity"), "stock_batch")
+
+
+def test_partial_report_run_is_never_current(spark, sf0001):
+    import datetime as dt
+    base = tempfile.mkdtemp(prefix="runs-partial-")
+    day = dt.date(2024, 5, 31)
+    # an earlier run that stopped before its completion marker
+    partial = os.path.join(base, f"as_of={day.isoformat()}", "run=000001")
+    spark.range(1).write.parquet(os.path.join(partial, "dashboard_snapshot"))
+    assert report_run.current_run(spark, base, day) is None
+    listing = report_run.report_run(spark, sf0001, base=base)
+    assert listing.count() == 11
+    assert report_run.current_run(spark, base, day).endswith("run=000002")
