@@ -152,7 +152,7 @@ def login_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), default parameters
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), default parameters
 
 _STATUS = ("CASE WHEN expiry_date IS NULL OR expiry_date < DATE '2024-05-31' THEN 'Expired' "
            "WHEN quantity <= 0 THEN 'Out of Stock' WHEN quantity <= 10 THEN 'Low Stock' ELSE 'In Stock' END")

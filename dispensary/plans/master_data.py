@@ -90,7 +90,7 @@ def change_target_lookup(spark: SparkSession, root: str) -> DataFrame:
     return md.change_targets(t.change_request, t.medicine, t.raw("stock_batch"), t.vendor, t.staff_account)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), default parameters
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), default parameters
 
 _T = sql.php_trim
 

@@ -162,7 +162,7 @@ def dashboard_snapshot(spark: SparkSession, root: str, as_of: dt.date = REPORT_D
     return spark.read.parquet(paths["dashboard_snapshot"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), default parameters
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), default parameters
 
 MONTHLY_REPORT_HISTORY_SQL = f"""
 WITH {sql.BILLS}, {sql.PURCHASES},

@@ -69,7 +69,7 @@ def inventory_search(spark: SparkSession, root: str) -> DataFrame:
     return search.inventory_search(terms, t.medicine, t.stock)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _T = sql.php_trim
 

@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that tests compare jobs against.
+"""Shared fragments of the expected-result SQL (DuckDB dialect) that tests compare jobs against.
 
-The reference SQL restates each query's definition directly over the raw
+The expected-result SQL restates each query's definition directly over the raw
 tables, registered as views under their table names, so it serves as an
 independent statement of the result.
 """
