@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import contamination, mixing, simhash
+from dispensary.llm import contamination, mixing, personal_data, simhash, toxicity, vector_links
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +28,21 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix with given source weights takes."""
     return mixing.mix(table(spark, root, "documents").select("doc_id", "text", "source")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, by a classifier trained on two thirds of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, toxicity.fit(docs, table(spark, root, "labels")))
+    return scored.select("doc_id", (F.expr("crc32(string(doc_id)) % 3") == 1).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.FLAGGED).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, payment card and telephone numbers."""
+    return personal_data.find_personal_data(table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's near duplicates of the same label, and the group they form."""
+    return vector_links.near_vectors(table(spark, root, "embeddings"))
