@@ -186,7 +186,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """``docs`` with repeated passages cut out of ``text``.
 
     All of a document's passages go when they cover at least one word in
-    ``share``; otherwise only those of more than ``longest`` words go.
+    ``share``; otherwise only those of more than ``longest`` words go. Other
+    documents stay as they are; ``n_chars``, if there, follows the new text.
     """
     @F.pandas_udf("string")
     def cut(text: pd.Series, hit: pd.Series, n_words: pd.Series) -> pd.Series:
@@ -204,4 +205,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         return b"".join([*out, raw[end:]]).decode()
 
     found = scan_documents(docs.withColumn("__kept", F.col("text")), benchmark, window)
-    return found.withColumn("text", cut("__kept", "hit", "n_words")).select(*docs.columns)
+    found = found.withColumn("text", cut("__kept", "hit", "n_words"))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(F.size("hit") == 0, F.col("n_chars")).otherwise(F.length("text")))
+    return found.select(*[F.col(c).cast(docs.schema[c].dataType) for c in docs.columns])

@@ -43,7 +43,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return leveled.select("source", "source_size", F.least(final * F.col("weight"), F.col("cap")).alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: int = 2, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: int = 2, seed: int = 7,
+        keep_text: bool = False) -> DataFrame:
     """``docs`` without their text, with the words the mix takes of each: ``size``, ``source_size``, ``target``, ``taken``.
 
     A document is taken whole, ``taken / size`` times and at most ``most``
@@ -51,47 +52,54 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     The last document of a source's sample is the one whose size comes nearest
     to the words still missing. Null and wordless texts have size 0 and take
     nothing; documents with a null source form a source of their own; equal
-    ids rank together and break ties by size.
+    ids rank together and break ties by size. With ``keep_text`` the text stays.
     """
-    new = ("text", "size", "source_size", "target", "taken")
-    sized = docs.select(*[F.col(c) for c in docs.columns if c.lower() not in new],
-                        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
-    sized = reuse(sized)
+    new = ("size", "source_size", "target", "taken", *(() if keep_text else ("text",)))
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")
+    # columns that only pass through travel in one struct, whatever their names
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]).alias("row"), "doc_id", "source", size)
+    sized = reuse(rows.drop("row") if keep_text else rows)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, float(most))
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     targets = reuse(targets.withColumn("rate", rate).withColumn("whole", F.floor(F.col("rate") + 1e-9))
                     .withColumn("odds", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
                     .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
 
+    def with_source(rows: DataFrame, per_source: DataFrame, how: str = "left") -> DataFrame:
+        right = per_source.withColumnRenamed("source", "same")
+        return rows.join(right, rows["source"].eqNullSafe(right["same"]), how).drop("same")
+
     # u lies strictly between 0 and 1; the rank grows with it and falls with the odds of inclusion
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    ranked = (sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-              .withColumn("rank", (u / (1 - u)) / (F.greatest("odds", F.lit(1e-12)) / (1 - F.col("odds"))))
-              .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS)))
+
+    def rank(rows: DataFrame) -> DataFrame:
+        return (with_source(rows, targets, "inner")
+                .withColumn("rank", (u / (1 - u)) / (F.greatest("odds", F.lit(1e-12)) / (1 - F.col("odds"))))
+                .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS)))
 
     # words taken up to each step; the step in which the missing words run out is sorted document by document
     upto = Window.partitionBy("source").orderBy("step")
-    steps = (ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    steps = (rank(sized).groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
              .withColumn("before", F.sum("words").over(upto) - F.col("words"))
              .where("before + words > missing").groupBy("source")
-             .agg(F.min_by(F.struct(F.col("step").alias("last_step"), "before"), "step").alias("cut")).select(F.col("source").alias("s"), "cut.*"))
-    placed = ranked.join(steps, ranked["source"].eqNullSafe(steps["s"]), "left").drop("s")
-    inside = (placed.where("step = last_step AND size > 0")
+             .agg(F.min_by(F.struct(F.col("step").alias("last_step"), "before"), "step").alias("cut")).select("source", "cut.*"))
+    inside = (with_source(rank(sized), steps).where("step = last_step AND size > 0")
               .withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank", "size", "doc_id")))
               .where("upto <= missing").groupBy("source")
-              .agg(F.max(F.struct("rank", "size", "doc_id")).alias("edge"), F.max("upto").alias("reached"))
-              .withColumnRenamed("source", "s"))
-    placed = placed.join(inside, placed["source"].eqNullSafe(inside["s"]), "left").drop("s")
-    drawn = (F.col("last_step").isNull() | (F.col("step") < F.col("last_step"))
-             | ((F.col("step") == F.col("last_step")) & (F.struct("rank", "size", "doc_id") <= F.col("edge"))))
-    placed = placed.withColumn("drawn", F.coalesce(drawn, F.lit(False)) & (F.col("odds") > 0))
+              .agg(F.max(F.struct("rank", "size", "doc_id")).alias("edge"), F.max("upto").alias("reached")))
+    edges = reuse(with_source(steps, inside))
+
+    def draw(rows: DataFrame) -> DataFrame:
+        drawn = (F.col("last_step").isNull() | (F.col("step") < F.col("last_step"))
+                 | ((F.col("step") == F.col("last_step")) & (F.struct("rank", "size", "doc_id") <= F.col("edge"))))
+        return with_source(rank(rows), edges).withColumn("drawn", F.coalesce(drawn, F.lit(False)) & (F.col("odds") > 0))
 
     # one more document closes the gap, if it brings the source nearer to its target
     gap = F.col("missing") - F.coalesce("reached", "before")
-    near = (placed.where("NOT drawn AND odds > 0 AND size > 0").withColumn("off", F.abs(gap - F.col("size")))
+    near = (draw(sized).where("NOT drawn AND odds > 0 AND size > 0").withColumn("off", F.abs(gap - F.col("size")))
             .where(F.col("off") < gap).groupBy("source")
-            .agg(F.min(F.struct("off", "rank", "doc_id")).alias("closing")).withColumnRenamed("source", "s"))
-    placed = placed.join(near, placed["source"].eqNullSafe(near["s"]), "left")
+            .agg(F.min(F.struct("off", "rank", "doc_id")).alias("closing")))
     closes = F.coalesce(F.struct(F.abs(gap - F.col("size")).alias("off"), "rank", "doc_id") == F.col("closing"), F.lit(False))
     copies = F.col("whole") + (F.col("drawn") | (closes & ~F.col("drawn"))).cast("long")
-    return placed.select(*[F.col(c) for c in sized.columns], "source_size", "target", (copies * F.col("size")).alias("taken"))
+    return with_source(draw(rows if keep_text else sized), near).select(
+        "row.*", "size", "source_size", "target", (copies * F.col("size")).alias("taken"))

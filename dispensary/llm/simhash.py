@@ -217,3 +217,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, key: str
     distinct = reuse(prints.groupBy("bits").agg(F.min("id").alias("id")))
     found = with_component(distinct.withColumnRenamed("id", "first"), "first", close_links(distinct, distance))
     return prints.join(found.select("bits", "component_id"), "bits").select(F.col("id").alias(key), "bits", "component_id")
+
+
+def keep_first(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` count as one document, of which any row
+    stays. Rows without a ``doc_id`` all stay.
+    """
+    found = reuse(near_duplicates(docs, words, distance).groupBy("doc_id").agg(
+        F.min("component_id").alias("first"), F.count("*").alias("rows")))
+    # ids seldom repeat: the second part is then empty and reads nothing
+    once = docs.join(found.where("first != doc_id OR rows > 1").select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(found.where("first = doc_id AND rows > 1").select("doc_id"), "doc_id", "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
