@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import contamination, mixing, personal_data, simhash, toxicity, vector_links
+from dispensary.llm import chats, contamination, licenses, mixing, personal_data, repeats, simhash, toxicity, vector_links
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's near duplicates of the same label, and the group they form."""
     return vector_links.near_vectors(table(spark, root, "embeddings"))
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as training text."""
+    return chats.render_conversations(table(spark, root, "conversations"))
+
+
+def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.find_licenses(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats 400 bytes found elsewhere, and the digest of the rest."""
+    return repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
