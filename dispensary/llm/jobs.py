@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import chats, contamination, licenses, mixing, personal_data, repeats, simhash, toxicity, vector_links
+from dispensary.llm import chats, contamination, licenses, main_text, mixing, personal_data, repeats, simhash, toxicity, vector_links
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats 400 bytes found elsewhere, and the digest of the rest."""
     return repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
