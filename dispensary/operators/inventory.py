@@ -196,8 +196,8 @@ def expiry_loss_forecast(stock: DataFrame, bills: DataFrame, bill_line: DataFram
     Demand is the units sold over the ``window_days`` days ending on as_of.
     Each medicine's sellable batches are used up in first-expiry-first-out
     order: by a batch's expiry day, floor(units x days / window) units will
-    have sold (days counted from as_of through the expiry day), less what the
-    earlier batches took; the rest of the batch is at risk. ``bills`` are the
+    have sold (days counted from as_of through the expiry day), less what
+    earlier batches sold before they expired; the rest of the batch is at risk. ``bills`` are the
     bills of the window, one per bill_id. Per medicine with sellable stock:
     units sold in the window, on hand, units and selling value at risk, and
     the first expiry day with a loss. Batches are ordered within one
@@ -208,14 +208,17 @@ def expiry_loss_forecast(stock: DataFrame, bills: DataFrame, bill_line: DataFram
         F.sum("quantity").cast("bigint").alias("units_sold")
     )
     w = Window.partitionBy("medicine_id").orderBy("expiry_date", "stock_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     days = F.datediff("expiry_date", date_lit(d)) + 1
     batches = stock.filter(sellable(d)).join(sold, "medicine_id", "left").withColumn(
         "units_sold", F.coalesce("units_sold", F.lit(0)).cast("bigint")
-    ).withColumn("_ahead", F.coalesce(F.sum("quantity").over(before), F.lit(0))).withColumn(
-        "_sells", F.floor(F.col("units_sold") * days / F.lit(window_days)).cast("bigint")
+    ).withColumn("_stocked", F.sum("quantity").over(upto)).withColumn(
+        "_demand", F.floor(F.col("units_sold") * days / F.lit(window_days)).cast("bigint")
     )
-    sells_here = F.least(F.col("quantity"), F.greatest(F.lit(0), F.col("_sells") - F.col("_ahead")))
+    # sold up to a batch: all stock so far, less the largest shortfall of demand met on the way
+    batches = batches.withColumn(
+        "_sold", F.col("_stocked") + F.least(F.lit(0), F.min(F.col("_demand") - F.col("_stocked")).over(upto)))
+    sells_here = F.col("_sold") - F.coalesce(F.lag("_sold").over(w), F.lit(0))
     batches = batches.withColumn("_risk", (F.col("quantity") - sells_here).cast("bigint"))
     per_med = batches.groupBy("medicine_id").agg(
         F.first("units_sold").alias("units_sold_window"),

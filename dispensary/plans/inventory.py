@@ -385,13 +385,16 @@ WITH {sql.STOCK}, {sql.BILLS}, {sql.LINES},
 sold AS (SELECT l.medicine_id, sum(l.quantity) AS u FROM lines l JOIN bills b ON b.bill_id = l.bill_id
          WHERE b.bill_date >= TIMESTAMP '2024-03-03' AND b.bill_date < TIMESTAMP '2024-06-01' GROUP BY 1),
 s AS (SELECT st.*, coalesce(sold.u, 0) AS u,
-             coalesce(sum(quantity) OVER (PARTITION BY st.medicine_id ORDER BY expiry_date, stock_id
-                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ahead,
+             sum(quantity) OVER (PARTITION BY st.medicine_id ORDER BY expiry_date, stock_id
+                                 ROWS UNBOUNDED PRECEDING) AS stocked,
              CAST(floor(coalesce(sold.u, 0) * (date_diff('day', DATE '2024-05-31', expiry_date) + 1) / 90) AS BIGINT)
-               AS sells
+               AS demand
       FROM stock st LEFT JOIN sold ON sold.medicine_id = st.medicine_id
       WHERE quantity > 0 AND expiry_date >= DATE '2024-05-31'),
-r AS (SELECT *, quantity - least(quantity, greatest(0, sells - ahead)) AS risk FROM s)
+c AS (SELECT *, stocked + least(0, min(demand - stocked) OVER (PARTITION BY medicine_id ORDER BY expiry_date, stock_id
+                                                               ROWS UNBOUNDED PRECEDING)) AS sold FROM s),
+r AS (SELECT *, quantity - (sold - coalesce(lag(sold) OVER (PARTITION BY medicine_id ORDER BY expiry_date, stock_id), 0))
+        AS risk FROM c)
 SELECT r.medicine_id, m.medicine_name, CAST(any_value(u) AS BIGINT) AS units_sold_window,
        CAST(sum(quantity) AS BIGINT) AS on_hand, CAST(sum(risk) AS BIGINT) AS units_at_risk,
        CAST(sum(risk * selling_price) AS DECIMAL(18,2)) AS value_at_risk,

@@ -29,7 +29,7 @@ def load_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     counts = []
     for name in TABLE_NAMES:
         raw = t.raw(name)
-        clean = dedupe(raw, name)
+        clean = raw.distinct()
         if name == "stock_batch":
             clean = conform_stock(clean)
         partition = None
@@ -54,14 +54,15 @@ def merge_extract(snapshot: DataFrame, extract: DataFrame, key: str = "bill_id")
     return old.unionByName(new)
 
 
-def merge_report(merged: DataFrame) -> DataFrame:
-    """Inserted and already-present key counts of a merge."""
-    return merged.groupBy("source").agg(F.count(F.lit(1)).alias("bills"))
+def merge_report(snapshot: DataFrame, extract: DataFrame, key: str = "bill_id") -> DataFrame:
+    """How many of the extract's bills a merge inserts and how many the snapshot has already: one row."""
+    sent = extract.select(key).distinct().join(snapshot.select(key, F.lit(True).alias("present")).distinct(), key, "left")
+    return sent.agg(F.count_if(F.col("present").isNull()).alias("inserted"), F.count("present").alias("already_present"))
 
 
-def write_merge(merged: DataFrame, folder: str) -> DataFrame:
+def write_merge(snapshot: DataFrame, extract: DataFrame, folder: str) -> DataFrame:
     """Write the merged table as a new snapshot plus its counts; returns the snapshot read back."""
-    spark = merged.sparkSession
-    write_snapshot(merged, f"{folder}/bill")
-    write_snapshot(merge_report(spark.read.parquet(f"{folder}/bill")), f"{folder}/merge_counts")
+    spark = snapshot.sparkSession
+    write_snapshot(merge_extract(snapshot, extract), f"{folder}/bill")
+    write_snapshot(merge_report(snapshot, extract), f"{folder}/merge_counts")
     return spark.read.parquet(f"{folder}/bill")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.operators import inventory, master_data, purchasing, reports, sales
+from dispensary.plans import loading
 from dispensary.sources.schemas import RAW_SCHEMAS
 from dispensary.sources.tables import conform_stock
 
@@ -177,3 +178,21 @@ def test_lookup_rows(spark, stock_raw):
     from dispensary.operators.common import lookup_rows
     keys = spark.createDataFrame([("S002",), ("S999",), ("S002",)], "stock_id string")
     assert ids(lookup_rows(stock_raw, keys, "stock_id")) == ["S002"]
+
+
+def test_batch_that_expires_partly_unsold_leaves_demand_to_the_next(spark, medicine):
+    # 90 units in 90 days: one a day. The first batch sells 5 of 10 by its last day, the second 15 of 100 in the 15 days after.
+    stock = conform_stock(spark.createDataFrame([
+        ("S1", "P001", "A", "2024-06-04", 10, Decimal("2.00")), ("S2", "P001", "B", "2024-06-19", 100, Decimal("1.00"))],
+        RAW_SCHEMAS["stock_batch"]))
+    bills = spark.createDataFrame([("BILL001",)], "bill_id string")
+    lines = spark.createDataFrame([("BD001", "BILL001", "P001", 90, Decimal("2.00"))], RAW_SCHEMAS["bill_line"])
+    found = inventory.expiry_loss_forecast(stock, bills, lines, medicine, "2024-05-31").first()
+    assert (found.on_hand, found.units_at_risk, found.value_at_risk) == (110, 90, Decimal("95.00"))
+    assert found.first_loss_date == dt.date(2024, 6, 4)
+
+
+def test_merge_counts_are_of_the_extract(spark):
+    bills = lambda *ids: spark.createDataFrame([(i,) for i in ids], "bill_id string")
+    found = loading.merge_report(bills("a", "b", "b", "c"), bills("b", "c", "c", "d"))
+    assert tuple(found.first()) == (1, 2)
