@@ -140,21 +140,22 @@ def key_masks(n: int, both: np.ndarray, distance: int) -> list[int]:
 
 
 def group_links(bits: np.ndarray, ids: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Links that connect what lies within ``distance`` bits inside one group: a spanning forest.
+    """Links that connect what lies within ``distance`` bits inside one group: from each row to the smallest id it reaches.
 
     Each reached fingerprint is compared only with those not reached yet, so a
     dense group costs little more than its size.
     """
     left, links = np.arange(len(bits)), []
     while len(left) > 1:
-        queue, left = [left[0]], left[1:]
+        queue, members, left = [left[0]], [left[:1]], left[1:]
         while queue and len(left):
-            at = queue.pop()
-            close = np.bitwise_count(bits[left] ^ bits[at]) <= distance
+            close = np.bitwise_count(bits[left] ^ bits[queue.pop()]) <= distance
             if close.any():
                 reached, left = left[close], left[~close]
-                links += [(int(ids[at]), int(i)) for i in ids[reached]]
+                members.append(reached)
                 queue += reached.tolist()
+        found = ids[np.concatenate(members)]
+        links += [(int(found.min()), int(i)) for i in found if i != found.min()]
     return links
 
 
@@ -163,7 +164,7 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
 
     ``prints`` holds distinct fingerprints as ``(bits, id)``. Rows are sorted by
     masked fingerprint, and each run of equal keys is compared in place; only
-    links of a spanning forest leave the task, never all pairs of a group.
+    links of a spanning forest leave the task, never all pairs of a large group.
     """
     n, both = bit_statistics(prints)
     masks = key_masks(n, both, distance) if n > 1 else [0]
