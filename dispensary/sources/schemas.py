@@ -66,9 +66,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("change_seq", T.LongType()), ("posted_at", TS), ("action", S), ("record_id", S),
         ("form", CHANGE_FORM),
     ),
+    "stock_movement": _struct(
+        ("movement_id", T.LongType()), ("moved_at", TS), ("stock_id", S), ("medicine_id", S), ("kind", S),
+        ("quantity", T.IntegerType()), ("bill_detail_id", S),
+    ),
 }
 
-TABLE_NAMES = tuple(RAW_SCHEMAS)
+# The tables of every extract; the movement log is delivered apart from them.
+TABLE_NAMES = tuple(name for name in RAW_SCHEMAS if name != "stock_movement")
 
 # Columns that identify a row. Fact extracts repeat rows verbatim, and rows
 # sharing these columns are copies, so de-duplicating on them is exact.
@@ -85,11 +90,13 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "sale_request": ("request_seq",),
     "purchase_request": ("request_seq", "line_no"),
     "change_request": ("change_seq",),
+    "stock_movement": ("movement_id",),
 }
 
 # Tables the extract promises hold no verbatim repeats: no de-duplication pass.
 UNIQUE_TABLES = frozenset(
-    {"medicine", "stock_batch", "vendor", "staff_account", "sale_request", "purchase_request", "change_request"}
+    {"medicine", "stock_batch", "vendor", "staff_account", "sale_request", "purchase_request", "change_request",
+     "stock_movement"}
 )
 
 CONFORMED_STOCK = _struct(

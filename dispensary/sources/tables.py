@@ -167,3 +167,7 @@ class Tables:
     @cached_property
     def change_request(self) -> DataFrame:
         return self._clean("change_request")
+
+    @cached_property
+    def stock_movement(self) -> DataFrame:
+        return self._clean("stock_movement")
