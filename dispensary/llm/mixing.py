@@ -69,17 +69,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
         right = per_source.withColumnRenamed("source", "same")
         return rows.join(right, rows["source"].eqNullSafe(right["same"]), how).drop("same")
 
-    # u lies strictly between 0 and 1; the rank grows with it and falls with the odds of inclusion
+    # u lies strictly between 0 and 1; the rank grows with it and falls with the odds of inclusion, which are equal
+    # within a source, so steps of u follow the rank there and hold about equally many documents
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
     def rank(rows: DataFrame) -> DataFrame:
         return (with_source(rows, targets, "inner")
                 .withColumn("rank", (u / (1 - u)) / (F.greatest("odds", F.lit(1e-12)) / (1 - F.col("odds"))))
-                .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS)))
+                .withColumn("step", F.floor(u * STEPS)))
 
     # words taken up to each step; the step in which the missing words run out is sorted document by document
     upto = Window.partitionBy("source").orderBy("step")
-    steps = (rank(sized).groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    steps = (rank(sized).where("odds > 0").groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
              .withColumn("before", F.sum("words").over(upto) - F.col("words"))
              .where("before + words > missing").groupBy("source")
              .agg(F.min_by(F.struct(F.col("step").alias("last_step"), "before"), "step").alias("cut")).select("source", "cut.*"))
