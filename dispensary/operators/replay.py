@@ -1,18 +1,21 @@
-"""Replaying one day of posts in time order: sales, stock receipts and stock edits interleaved.
-
-Batch posting applies each kind of post on its own; live, a restock or a
-stock edit posted at 10:05 changes what a sale at 10:06 can draw. The replay
-keeps that order. Everything that does not depend on the order is resolved
-set-based first: field checks, receipt medicines and batch ids, the stock
-each edit names, and whether a sale's employee account existed at the time
-(an as-of lookup over the day's account posts). Then one ordered pass per
-medicine applies that medicine's receipts, edits and sales in time order
-(ties: edits, then receipts, then sales, each by sequence number). Medicines
-are hash-partitioned, so the pass runs in parallel over medicines and holds
-only one medicine's batches at a time.
-
-A receipt for a batch deleted earlier the same day refills the batch under
-its old id, where the web page would have created a new id.
+"""Replaying one day of posts in time order: sales, stock receipts and edits interleaved.
+
+Batch posting applies each kind of post on its own; live, a restock or an
+edit posted at 10:05 changes what a sale or receipt at 10:06 meets. The replay
+keeps that order (ties: edits, then receipts, then sales, each by sequence
+number). What touches neither medicines nor stock is resolved set-based: field
+checks, vendor and account edits, and whether a sale's employee account existed
+at the time (an as-of lookup over the day's account posts). The rest goes
+through one ordered pass per group of medicines. A group is the medicines of
+one name, together with those of any name that one of them takes that day, so
+every receipt meets all medicines it could mean. Groups are hash-partitioned,
+and the pass holds only one group's batches at a time.
+
+New medicines and batches are numbered over all groups, and later posts may
+name those numbers. So the pass is repeated with the numbers found until they
+no longer change. A post depends on earlier posts only, hence each repetition
+settles at least the next new number, and numbers that stay are those of
+posting one by one. Numbers of records deleted that day are not used again.
 """
 
 from __future__ import annotations
@@ -27,9 +30,18 @@ from dispensary.functions.dates import parse_ymd
 from dispensary.functions.text import clean
 from dispensary.operators import master_data, purchasing, replay_pass, sales
 from dispensary.operators.common import as_date, money, on_days, reuse
-from dispensary.operators.numbering import assign_ids, max_id_number
+from dispensary.operators.numbering import assign_ids, max_id_number, with_position
 
-_RANK = {"edit": 0, "receipt": 1, "sale": 2}
+_EVENT = {
+    "event_id": "string", "event": "string", "ts": "timestamp_ntz", "seq": "bigint", "line_no": "int",
+    "medicine_id": "string", "stock_id": "string", "name": "string", "batch_no": "string", "day": "int",
+    "expiry": "int", "quantity": "int", "price": "bigint",
+}
+_POST = {
+    "event_id": "string", "ts": "timestamp_ntz", "kind": "string", "seq": "bigint", "line_no": "int",
+    "outcome": "string", "medicine_id": "string", "stock_id": "string", "quantity": "int", "available": "int",
+    "amount": "decimal(18,2)",
+}
 
 
 def _cents(c: Column) -> Column:
@@ -40,6 +52,14 @@ def _days(c: Column) -> Column:
     return F.unix_date(c)
 
 
+def _shaped(df: DataFrame, shape: dict[str, str], **values: Column | str) -> DataFrame:
+    """``df`` as rows of ``shape``; columns without a value are NULL."""
+    def value(c):
+        v = values.get(c, F.lit(None))
+        return F.col(v) if isinstance(v, str) else v
+    return df.select(*[value(c).cast(t).alias(c) for c, t in shape.items()])
+
+
 @dataclass
 class Replay:
     posts: DataFrame
@@ -73,17 +93,97 @@ def employees_at_sales(sale_posts: DataFrame, account_outcomes: DataFrame, emplo
     )
 
 
+def _play(events: DataFrame, numbers: DataFrame | None, medicine: DataFrame, stock_raw: DataFrame) -> DataFrame:
+    """One ordered pass over the events; ``numbers`` has the ids of what each receipt would create."""
+    names = medicine.select("medicine_id", F.lower("medicine_name").alias("name"))
+    if numbers is None:
+        numbers = events.limit(0).select("event_id", "name", F.col("medicine_id").alias("medicine_if_new"),
+                                         F.col("stock_id").alias("stock_if_new"))
+    known = names.unionByName(numbers.filter(F.col("medicine_if_new").isNotNull()).select(
+        F.col("medicine_if_new").alias("medicine_id"), "name"))
+    # one task joins the names, as it reads no more than the day's renames
+    renames = events.filter((F.col("event") == "rename") & (F.col("name") != "")).select("medicine_id", "name")
+    tops = F.broadcast(reuse(
+        renames.join(known.select("medicine_id", F.col("name").alias("old")), "medicine_id")
+        .filter(F.col("old").isNotNull()).select("old", "name").distinct().repartition(1)
+        .mapInArrow(replay_pass.join_names, "name string, top string")))
+
+    named = F.concat(F.lit("name "), F.coalesce("top", "name"))
+    homes = known.join(tops, "name", "left").select("medicine_id", named.alias("_home"))
+    by_medicine = F.coalesce("_home", F.concat(F.lit("medicine "), F.col("medicine_id"))).alias("group")
+    stock = stock_raw.join(homes, "medicine_id", "left").select(stock_raw["*"], by_medicine)
+    batch_homes = stock.select("stock_id", F.col("group").alias("_home")).unionByName(
+        numbers.filter(F.col("stock_if_new").isNotNull()).join(tops, "name", "left").select(
+            F.col("stock_if_new").alias("stock_id"), named.alias("_home")))
+    on_batch = F.col("event").isin("update", "delete")
+    routed = reuse(
+        events.filter(F.col("event") == "receipt").join(tops, "name", "left")
+        .join(numbers.drop("name"), "event_id", "left")
+        .select(*_EVENT, "medicine_if_new", "stock_if_new", named.alias("group"))
+        .unionByName(events.filter(on_batch).join(batch_homes, "stock_id", "left").select(
+            *_EVENT, F.coalesce("_home", F.concat(F.lit("batch "), F.col("stock_id"))).alias("group")),
+            allowMissingColumns=True)
+        .unionByName(events.filter(~on_batch & (F.col("event") != "receipt")).join(homes, "medicine_id", "left")
+                     .select(*_EVENT, by_medicine), allowMissingColumns=True))
+
+    involved = routed.select("group").distinct()
+    medicines = names.filter(F.col("name").isNotNull()).join(homes, "medicine_id").select(
+        "medicine_id", "name", F.col("_home").alias("group")).join(involved, "group", "left_semi")
+    batches = stock.join(involved, "group", "left_semi").select(
+        "group", "medicine_id", "stock_id", "batch_no", _days(parse_ymd("expiry_date")).alias("expiry"), "quantity",
+        _cents(F.col("selling_price")).alias("price"))
+    rank = F.when(F.col("event") == "sale", 2).when(F.col("event") == "receipt", 1).otherwise(0)
+    stream = (
+        routed.withColumn("kind", F.lit(2)).withColumn("_rank", rank)
+        .unionByName(medicines.withColumn("kind", F.lit(0)), allowMissingColumns=True)
+        .unionByName(batches.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    )
+    ordered = stream.repartition("group").sortWithinPartitions(
+        "group", "kind", "ts", "_rank", "seq", "line_no", "stock_id")
+    done = ordered.mapInArrow(replay_pass.replay_partition, replay_pass.OUTPUT_SCHEMA)
+    return reuse(events.drop("medicine_id", "stock_id").join(done, "event_id"))
+
+
+def _numbers(played: DataFrame, medicine: DataFrame, stock_raw: DataFrame) -> DataFrame:
+    """Receipts that created a medicine or batch, with the ids these take in time order."""
+    order = ["ts", "seq", "line_no"]
+    medicines = assign_ids(played.filter("new_medicine").select("event_id", *order),
+                           order, max_id_number(medicine, "medicine_id", 1), "P", "medicine_if_new")
+    batches = assign_ids(played.filter("new_stock").select("event_id", *order),
+                         order, max_id_number(stock_raw, "stock_id", 1), "S", "stock_if_new")
+    return reuse(
+        played.filter(F.col("new_medicine") | F.col("new_stock"))
+        .select("event_id", "name", "medicine_id", "stock_id", "new_medicine", "new_stock")
+        .join(medicines.drop(*order), "event_id", "left").join(batches.drop(*order), "event_id", "left"))
+
+
+def _play_all(events: DataFrame, medicine: DataFrame, stock_raw: DataFrame) -> DataFrame:
+    """The events with their outcomes, and new medicines and batches under their final ids."""
+    numbers = None
+    while True:
+        played = _play(events, numbers, medicine, stock_raw)
+        found = _numbers(played, medicine, stock_raw)
+        changed = (F.col("new_medicine") & (F.col("medicine_id") != F.col("medicine_if_new"))) | (
+            F.col("new_stock") & (F.col("stock_id") != F.col("stock_if_new")))
+        if found.filter(changed).isEmpty():
+            return played
+        numbers = found.select("event_id", "name", "medicine_if_new", "stock_if_new")
+
+
 def replay_day(
     day: dt.date | str, sale_request: DataFrame, purchase_request: DataFrame, change_request: DataFrame,
-    stock_raw: DataFrame, medicine: DataFrame, bill: DataFrame, staff_account: DataFrame,
+    stock_raw: DataFrame, medicine: DataFrame, vendor: DataFrame, bill: DataFrame, staff_account: DataFrame,
 ) -> Replay:
     """Replay the posts of one calendar day; returns one outcome row per post (receipt lines one each)."""
     d = as_date(day)
     employee = staff_account.filter(F.col("role") == "employee").select(
         F.col("account_id").alias("emp_id"), "username", "email")
 
+    # edits apply in time order, so their place in it stands in for change_seq
+    changes = reuse(with_position(change_request.filter(on_days("posted_at", d, d)), ["posted_at", "change_seq"], "_turn")
+                    .withColumnRenamed("change_seq", "_seq").withColumnRenamed("_turn", "change_seq"))
+
     # account posts of the day, and which employees existed at each sale
-    changes = change_request.filter(on_days("posted_at", d, d))
     accounts, _ = master_data.apply_account_changes(master_data.account_posts(changes), staff_account)
     accounts = reuse(accounts.join(changes.select("change_seq", "posted_at"), "change_seq"))
     ever = employee.select("emp_id").unionByName(
@@ -96,96 +196,55 @@ def replay_day(
     checked = reuse(checked.join(known, "request_seq", "left").withColumn(
         "outcome", F.when((F.col("outcome") == "ok") & ~F.col("known_then"), F.lit("unknown_employee"))
         .otherwise(F.col("outcome"))))
-    sale_events = checked.filter(F.col("outcome") == "ok").select(
-        F.concat(F.lit("sale:"), F.col("request_seq").cast("string")).alias("event_id"),
-        "medicine_id", F.lit("sale").alias("event"), F.col("request_ts").alias("ts"),
-        F.col("request_seq").alias("seq"), F.lit(0).alias("line_no"),
-        F.lit(None).cast("string").alias("stock_id"), _days(F.to_date("request_ts")).alias("day"),
-        F.lit(None).cast("int").alias("expiry"), F.col("quantity_value").alias("quantity"),
-        F.lit(None).cast("bigint").alias("price"),
-    )
+    sale_events = _shaped(
+        checked.filter(F.col("outcome") == "ok"), _EVENT,
+        event_id=F.format_string("sale:%d", "request_seq"), event=F.lit("sale"), ts="request_ts", seq="request_seq",
+        medicine_id="medicine_id", day=_days(F.to_date("request_ts")), quantity="quantity_value")
 
-    # receipts of the day: medicines and batch ids resolved set-based
     receive = purchase_request.filter((F.col("form") == "receive") & on_days("posted_at", d, d))
     lines = reuse(purchasing.validate_purchase_lines(receive))
-    accepted = lines.filter(F.col("outcome") == "accepted")
-    in_time = ("posted_at", "request_seq", "line_no")
-    line_meds, _ = purchasing.upsert_medicines(accepted, medicine, in_time)
-    with_meds = accepted.join(line_meds.select("request_seq", "line_no", "medicine_id"), ["request_seq", "line_no"])
-    with_ids = reuse(purchasing.batch_ids(with_meds, stock_raw, in_time))
-    receipt_events = with_ids.select(
-        F.format_string("receipt:%d:%d", "request_seq", "line_no").alias("event_id"),
-        "medicine_id", F.lit("receipt").alias("event"), F.col("posted_at").alias("ts"),
-        F.col("request_seq").alias("seq"), "line_no", "stock_id", F.lit(None).cast("int").alias("day"),
-        _days(parse_ymd("expiry_date")).alias("expiry"), F.col("quantity_value").alias("quantity"),
-        _cents(F.col("selling_value")).alias("price"),
-    )
+    line_id = F.format_string("receipt:%d:%d", "request_seq", "line_no")
+    receipt_events = _shaped(
+        lines.filter(F.col("outcome") == "accepted"), _EVENT,
+        event_id=line_id, event=F.lit("receipt"), ts="posted_at", seq="request_seq", line_no="line_no",
+        name=F.lower("medicine_name"), batch_no="batch_no", expiry=_days(parse_ymd("expiry_date")),
+        quantity="quantity_value", price=_cents(F.col("selling_value")))
 
-    # stock edits of the day: the medicine comes from the batch they name
-    known_batches = stock_raw.select("stock_id", "medicine_id").unionByName(
-        with_ids.select("stock_id", "medicine_id")).distinct()
-    edits = master_data.stock_edit_values(
-        changes.filter(F.col("action").isin("update_stock", "delete_stock")).select(
-            "change_seq", "action", "posted_at", clean("record_id").alias("stock_id"), "form"))
-    edits = edits.join(known_batches, "stock_id", "left")
-    blank = (F.col("action") == "update_stock") & (F.col("stock_id") == "")
-    settled = edits.filter(blank | F.col("medicine_id").isNull()).select(
-        F.format_string("edit:%d", "change_seq").alias("event_id"), F.col("posted_at").alias("ts"),
-        F.lit("edit").alias("kind"), F.col("change_seq").alias("seq"), F.lit(None).cast("int").alias("line_no"),
-        F.when(blank, "invalid_id").otherwise("not_found").alias("outcome"),
-        F.lit(None).cast("string").alias("medicine_id"), F.lit(None).cast("string").alias("stock_id"),
-        F.lit(None).cast("int").alias("quantity"), F.lit(None).cast("int").alias("available"),
-        F.lit(None).cast("decimal(18,2)").alias("amount"),
-    )
-    edit_events = edits.filter(~blank & F.col("medicine_id").isNotNull()).select(
-        F.format_string("edit:%d", "change_seq").alias("event_id"), "medicine_id",
-        F.when(F.col("action") == "update_stock", "update").otherwise("delete").alias("event"),
-        F.col("posted_at").alias("ts"), F.col("change_seq").alias("seq"), F.lit(0).alias("line_no"), "stock_id",
-        _days(F.to_date("posted_at")).alias("day"), _days(parse_ymd("_expiry")).alias("expiry"),
-        F.col("_qty").cast("int").alias("quantity"), _cents(F.coalesce("_price", F.lit(0))).alias("price"),
-    )
+    edit = {"event_id": F.format_string("edit:%d", "_seq"), "ts": "posted_at", "seq": "_seq"}
+    record = F.coalesce(clean("record_id"), F.lit(""))
+    batch_edits = _shaped(
+        master_data.stock_edit_values(master_data.actions(changes, "update_stock", "delete_stock")), _EVENT, **edit,
+        event=F.when(F.col("action") == "update_stock", "update").otherwise("delete"), stock_id=record,
+        batch_no="_batch", day=_days(F.to_date("posted_at")), expiry=_days(parse_ymd("_expiry")), quantity="_qty",
+        price=_cents(F.coalesce("_price", F.lit(0))))
+    medicine_edits = _shaped(
+        master_data.actions(changes, "update_product", "delete_product"), _EVENT, **edit,
+        event=F.when(F.col("action") == "update_product", "rename").otherwise("discontinue"), medicine_id=record,
+        name=F.coalesce(F.lower(clean("form.medicine_name")), F.lit("")))
 
-    events = reuse(sale_events.unionByName(receipt_events).unionByName(edit_events))
-    rank = F.when(F.col("event") == "sale", _RANK["sale"]).when(F.col("event") == "receipt", _RANK["receipt"]) \
-        .otherwise(_RANK["edit"])
-    involved = events.select("medicine_id").distinct()
-    start = stock_raw.join(involved, "medicine_id", "left_semi").select(
-        "medicine_id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("event"),
-        F.lit(None).cast("string").alias("event_id"), "stock_id", F.lit(None).cast("int").alias("day"),
-        _days(parse_ymd("expiry_date")).alias("expiry"), "quantity", _cents(F.col("selling_price")).alias("price"),
-        F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("int").alias("_rank"),
-        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("line_no"),
-    )
-    stream = start.unionByName(events.select(
-        "medicine_id", F.lit(1).alias("kind"), "event", "event_id", "stock_id", "day", "expiry", "quantity", "price",
-        "ts", rank.alias("_rank"), "seq", "line_no",
-    ))
-    ordered = stream.repartition("medicine_id").sortWithinPartitions(
-        "medicine_id", "kind", "ts", "_rank", "seq", "line_no", "stock_id")
-    done = ordered.mapInPandas(replay_pass.replay_partition, replay_pass.OUTPUT_SCHEMA)
-
-    detail = events.select("event_id", "ts", "event", "seq", "line_no", "medicine_id", "quantity").join(done, "event_id")
-    played = detail.select(
-        "event_id", "ts", F.when(F.col("event").isin("update", "delete"), "edit").otherwise(F.col("event")).alias("kind"),
-        "seq", F.when(F.col("event") == "receipt", F.col("line_no")).alias("line_no"), "outcome", "medicine_id",
-        "stock_id", F.col("quantity").cast("int").alias("quantity"), "available",
-        F.when(F.col("outcome") == "ok", money(F.col("quantity") * F.col("price_cents") / 100)).alias("amount"),
-    )
-    rejected_sales = checked.filter(F.col("outcome") != "ok").select(
-        F.concat(F.lit("sale:"), F.col("request_seq").cast("string")).alias("event_id"),
-        F.col("request_ts").alias("ts"), F.lit("sale").alias("kind"), F.col("request_seq").alias("seq"),
-        F.lit(None).cast("int").alias("line_no"), "outcome", "medicine_id", F.lit(None).cast("string").alias("stock_id"),
-        F.lit(None).cast("int").alias("quantity"), F.lit(None).cast("int").alias("available"),
-        F.lit(None).cast("decimal(18,2)").alias("amount"),
-    )
-    rejected_lines = lines.filter(F.col("outcome") != "accepted").select(
-        F.format_string("receipt:%d:%d", "request_seq", "line_no").alias("event_id"), F.col("posted_at").alias("ts"),
-        F.lit("receipt").alias("kind"), F.col("request_seq").alias("seq"), "line_no", "outcome",
-        F.lit(None).cast("string").alias("medicine_id"), F.lit(None).cast("string").alias("stock_id"),
-        F.lit(None).cast("int").alias("quantity"), F.lit(None).cast("int").alias("available"),
-        F.lit(None).cast("decimal(18,2)").alias("amount"),
-    )
-    posts = reuse(played.unionByName(rejected_sales).unionByName(rejected_lines).unionByName(settled))
+    # vendor and account edits touch no stock
+    vendors, _ = master_data.apply_vendor_changes(changes, vendor)
+    apart = accounts.select("change_seq", "outcome").unionByName(vendors.select("change_seq", "outcome"))
+    on_stock = F.coalesce(F.col("action").isin("update_stock", "delete_stock", "update_product", "delete_product"),
+                          F.lit(False))
+    other_edits = _shaped(
+        changes.filter(~on_stock).join(apart, "change_seq", "left"), _POST, **edit, kind=F.lit("edit"),
+        outcome=F.coalesce("outcome", F.lit("unknown_action")))
+
+    events = reuse(sale_events.unionByName(receipt_events).unionByName(batch_edits).unionByName(medicine_edits))
+    played = _shaped(
+        _play_all(events, medicine, stock_raw), _POST, event_id="event_id", ts="ts",
+        kind=F.when(F.col("event").isin("sale", "receipt"), F.col("event")).otherwise("edit"), seq="seq",
+        line_no="line_no", outcome="outcome", medicine_id="medicine_id", stock_id="stock_id", quantity="quantity",
+        available="available",
+        amount=F.when(F.col("outcome") == "ok", money(F.col("quantity") * F.col("price_cents") / 100)))
+    rejected_sales = _shaped(
+        checked.filter(F.col("outcome") != "ok"), _POST, event_id=F.format_string("sale:%d", "request_seq"),
+        ts="request_ts", kind=F.lit("sale"), seq="request_seq", outcome="outcome", medicine_id="medicine_id")
+    rejected_lines = _shaped(
+        lines.filter(F.col("outcome") != "accepted"), _POST, event_id=line_id, ts="posted_at", kind=F.lit("receipt"),
+        seq="request_seq", line_no="line_no", outcome="outcome")
+    posts = reuse(played.unionByName(rejected_sales).unionByName(rejected_lines).unionByName(other_edits))
 
     ok = posts.filter((F.col("kind") == "sale") & (F.col("outcome") == "ok"))
     # bills are numbered in the order the replay accepted them

@@ -1,102 +1,162 @@
-"""The ordered pass that replays one medicine's stock events and sales in time order.
-
-Rows arrive sorted by (medicine_id, kind, order): kind 0 rows are the
-medicine's batches as the day starts, kind 1 rows its events in time order.
-Events: 'receipt' adds to a batch (creating it) and sets its expiry and price,
-'update' overwrites expiry, quantity and price of an existing batch,
-'delete' removes a batch expired on the post's day, and 'sale' draws on the
-sellable batch with the earliest expiry, then lowest stock_id, never spilling.
-Expiry days are integers (days since 1970-01-01) or NULL when not a real
-date; prices are integer cents.
-
-This module imports only the standard library, numpy and pandas and is
-shipped to Python workers by value.
+"""The ordered pass that replays the posts on one group of medicines in time order.
+
+Rows arrive sorted by (group, kind, order): kind 0 rows are the group's
+medicines as the day starts, kind 1 rows their batches, kind 2 rows the
+posts in time order. A 'receipt' finds its medicine by name and its batch by
+number as they are called at that moment, creating what is missing; 'rename'
+and 'discontinue' edit a medicine, 'update' and 'delete' a batch, and 'sale'
+draws on the sellable batch with the earliest expiry, then lowest stock_id,
+never spilling. Expiry days are integers (days since 1970-01-01) or NULL when
+not a real date; prices are integer cents.
+
+This module imports only the standard library and pyarrow and is shipped to
+Python workers by value.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
-OUTPUT_SCHEMA = "event_id string, outcome string, stock_id string, available int, price_cents bigint"
-
-
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else v
-
-
-def replay_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    medicine = None
-    batches: dict[str, list] = {}
-    for pdf in frames:
-        ids, outs, sids, avail, cents = [], [], [], [], []
-        cols = {c: pdf[c].to_numpy() for c in
-                ("medicine_id", "kind", "event", "event_id", "stock_id", "day", "expiry", "quantity", "price")}
-        for i in range(len(pdf)):
-            if cols["medicine_id"][i] != medicine:
-                medicine = cols["medicine_id"][i]
-                batches = {}
-            sid = cols["stock_id"][i]
-            expiry = _none_if_nan(cols["expiry"][i])
-            expiry = None if expiry is None or pd.isna(expiry) else int(expiry)
-            qty = _none_if_nan(cols["quantity"][i])
-            price = _none_if_nan(cols["price"][i])
-            if cols["kind"][i] == 0:
-                batches[sid] = [expiry, int(qty), int(price)]
-                continue
-            event = cols["event"][i]
-            outcome, used, left, paid = None, None, None, None
-            if event == "receipt":
-                b = batches.get(sid)
-                if b is None:
-                    batches[sid] = [expiry, int(qty), int(price)]
-                else:
-                    b[0], b[1], b[2] = expiry, b[1] + int(qty), int(price)
-                outcome, used = "accepted", sid
-            elif event == "update":
-                b = batches.get(sid)
-                if b is None:
-                    outcome = "not_found"
-                else:
-                    b[0], b[1], b[2] = expiry, int(qty), int(price)
-                    outcome, used = "updated", sid
-            elif event == "delete":
-                b = batches.get(sid)
-                if b is None:
-                    outcome = "not_found"
-                elif b[0] is None or b[0] < int(cols["day"][i]):
-                    del batches[sid]
-                    outcome, used = "deleted", sid
-                else:
-                    outcome, used = "not_expired", sid
+OUTPUT_SCHEMA = ("event_id string, outcome string, medicine_id string, stock_id string, available int, "
+                 "price_cents bigint, new_medicine boolean, new_stock boolean")
+_OUTPUT = pa.schema([("event_id", pa.string()), ("outcome", pa.string()), ("medicine_id", pa.string()),
+                     ("stock_id", pa.string()), ("available", pa.int32()), ("price_cents", pa.int64()),
+                     ("new_medicine", pa.bool_()), ("new_stock", pa.bool_())])
+_MEDICINE, _NUMBER, _EXPIRY, _QUANTITY, _PRICE = range(5)
+
+
+class Shelf:
+    """A group's medicines and batches as the posts so far have left them."""
+
+    def __init__(self):
+        self.names: dict[str, str] = {}
+        self.named: dict[str, set] = defaultdict(set)
+        self.batches: dict[str, list] = {}
+        self.numbered: dict[tuple, set] = defaultdict(set)
+        self.held: Counter = Counter()
+        # per medicine a heap of (expiry, stock_id); entries that no longer hold are dropped when met
+        self.queues: dict[str, list] = defaultdict(list)
+
+    def call(self, medicine: str, name: str | None) -> None:
+        """Set a medicine's name, or remove the medicine when the name is None."""
+        self.named[self.names.pop(medicine, None)].discard(medicine)
+        if name is not None:
+            self.names[medicine] = name
+            self.named[name].add(medicine)
+
+    def remove(self, stock: str) -> None:
+        batch = self.batches.pop(stock, None)
+        if batch:
+            self.numbered[batch[_MEDICINE], batch[_NUMBER]].discard(stock)
+            self.held[batch[_MEDICINE]] -= 1
+
+    def put(self, stock: str, batch: list) -> None:
+        self.remove(stock)
+        self.batches[stock] = batch
+        self.numbered[batch[_MEDICINE], batch[_NUMBER]].add(stock)
+        self.held[batch[_MEDICINE]] += 1
+        if batch[_EXPIRY] is not None:
+            heappush(self.queues[batch[_MEDICINE]], (batch[_EXPIRY], stock))
+
+    def first_sellable(self, medicine: str, day: int) -> str | None:
+        queue = self.queues[medicine]
+        while queue:
+            expiry, stock = queue[0]
+            batch = self.batches.get(stock)
+            if batch and batch[_EXPIRY] == expiry >= day and batch[_QUANTITY] > 0:
+                return stock
+            heappop(queue)
+        return None
+
+    def apply(self, r: dict) -> tuple:
+        """Outcome, medicine, batch, quantity available, price, and whether medicine and batch are new."""
+        event, medicine, stock = r["event"], r["medicine_id"], r["stock_id"]
+        if event == "receipt":
+            known = self.named[r["name"]]
+            new_medicine = not known
+            medicine = r["medicine_if_new"] or r["event_id"] if new_medicine else min(known)
+            if new_medicine:
+                self.call(medicine, r["name"])
+            same = self.numbered[medicine, r["batch_no"]]
+            new_stock = not same
+            stock = r["stock_if_new"] or r["event_id"] if new_stock else min(same)
+            before = 0 if new_stock else self.batches[stock][_QUANTITY]
+            self.put(stock, [medicine, r["batch_no"], r["expiry"], before + r["quantity"], r["price"]])
+            return "accepted", medicine, stock, None, None, new_medicine, new_stock
+        if event in ("update", "delete"):
+            batch = self.batches.get(stock)
+            if event == "update" and stock == "":
+                return "invalid_id", None, None, None, None, False, False
+            if batch is None:
+                return "not_found", None, None, None, None, False, False
+            medicine = batch[_MEDICINE]
+            if event == "update":
+                self.put(stock, [medicine, r["batch_no"], r["expiry"], r["quantity"], r["price"]])
+                return "updated", medicine, stock, None, None, False, False
+            if batch[_EXPIRY] is not None and batch[_EXPIRY] >= r["day"]:
+                return "not_expired", medicine, stock, None, None, False, False
+            self.remove(stock)
+            return "deleted", medicine, stock, None, None, False, False
+        if event == "rename":
+            outcome = "invalid" if medicine == "" or r["name"] == "" else "updated" if medicine in self.names else "not_found"
+            if outcome == "updated":
+                self.call(medicine, r["name"])
+            return outcome, medicine, None, None, None, False, False
+        if event == "discontinue":
+            outcome = ("invalid_id" if medicine == "" else "has_stock" if self.held[medicine]
+                       else "deleted" if medicine in self.names else "not_found")
+            if outcome == "deleted":
+                self.call(medicine, None)
+            return outcome, medicine, None, None, None, False, False
+        stock = self.first_sellable(medicine, r["day"])
+        if stock is None:
+            return "no_stock", medicine, None, None, None, False, False
+        batch = self.batches[stock]
+        if r["quantity"] > batch[_QUANTITY]:
+            return "insufficient_stock", medicine, stock, batch[_QUANTITY], None, False, False
+        batch[_QUANTITY] -= r["quantity"]
+        return "ok", medicine, stock, None, batch[_PRICE], False, False
+
+
+def replay_partition(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    group, shelf = None, Shelf()
+    for frame in frames:
+        rows = []
+        for r in frame.to_pylist():
+            if r["group"] != group:
+                group, shelf = r["group"], Shelf()
+            if r["kind"] == 0:
+                shelf.call(r["medicine_id"], r["name"])
+            elif r["kind"] == 1:
+                shelf.put(r["stock_id"], [r["medicine_id"], r["batch_no"], r["expiry"], r["quantity"], r["price"]])
             else:
-                day, want = int(cols["day"][i]), int(qty)
-                best = None
-                for k, b in batches.items():
-                    if b[1] > 0 and b[0] is not None and b[0] >= day:
-                        if best is None or (b[0], k) < (batches[best][0], best):
-                            best = k
-                if best is None:
-                    outcome = "no_stock"
-                elif want > batches[best][1]:
-                    outcome, used, left = "insufficient_stock", best, batches[best][1]
-                else:
-                    batches[best][1] -= want
-                    outcome, used, paid = "ok", best, batches[best][2]
-            ids.append(cols["event_id"][i])
-            outs.append(outcome)
-            sids.append(used)
-            avail.append(left)
-            cents.append(paid)
-        if ids:
-            yield pd.DataFrame({
-                "event_id": ids, "outcome": outs, "stock_id": sids,
-                "available": pd.array(avail, dtype="Int32"), "price_cents": pd.array(cents, dtype="Int64"),
-            })
+                rows.append((r["event_id"], *shelf.apply(r)))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _OUTPUT)], schema=_OUTPUT)
+
+
+def join_names(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Names that renames connect, each with the one name that stands for all of them."""
+    above: dict[str, str] = {}
+
+    def top(name: str) -> str:
+        while above.setdefault(name, name) != name:
+            above[name] = above[above[name]]
+            name = above[name]
+        return name
+
+    for frame in frames:
+        for r in frame.to_pylist():
+            a, b = top(r["old"]), top(r["name"])
+            above[max(a, b)] = min(a, b)
+    if above:
+        yield pa.RecordBatch.from_pydict({"name": list(above), "top": [top(n) for n in list(above)]})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,11 +16,11 @@ FIRST_POST_DAY = dt.date(2024, 6, 1)
 
 def replay_day_of_posts(spark: SparkSession, root: str, day: dt.date = FIRST_POST_DAY,
                         out: str | None = None) -> DataFrame:
-    """Replay sales, receipts and stock edits of ``day`` interleaved; writes posts and bills, returns the posts."""
+    """Replay all sales, receipts and edits of ``day`` interleaved; writes posts and bills, returns the posts."""
     t = Tables(spark, root)
     folder = out or new_run_folder(spark, "replay")
     result = replay_day(day, t.sale_request, t.purchase_request, t.change_request, t.raw("stock_batch"),
-                        t.medicine, t.bill, t.staff_account)
+                        t.medicine, t.vendor, t.bill, t.staff_account)
     write_snapshot(result.posts, f"{folder}/posts")
     write_snapshot(result.bills, f"{folder}/bill")
     return spark.read.parquet(f"{folder}/posts")

@@ -266,17 +266,13 @@ def apply_changes(changes, medicine, stock, vendor, staff):
 
 # ------------------------------------------------------------------ one day replayed in time order
 
-def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine, bills, staff):
-    """Outcome per post of ``day``: sales as post_sales, receipt lines as post_purchases, stock edits as
+def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine, vendor, bills, staff):
+    """Outcome per post of ``day``: sales as post_sales, receipt lines as post_purchases, edits as
     apply_changes, all in time order (edits, then receipts, then sales at the same instant)."""
     batches = {s["stock_id"]: [s["medicine_id"], s["batch_no"], ymd(s["expiry_date"]), s["quantity"],
                                s["selling_price"]] for s in stock}
-    pair_ids = {}
-    for sid in sorted(batches):
-        pair_ids.setdefault((batches[sid][0], batches[sid][1]), sid)
-    names = {}
-    for m in sorted(medicine, key=lambda m: m["medicine_id"]):
-        names.setdefault(m["medicine_name"].lower(), m["medicine_id"])
+    names = {m["medicine_id"]: m["medicine_name"].lower() for m in medicine}
+    vendors = {v["vendor_id"] for v in vendor}
     next_p = max([id_number(m["medicine_id"], 1) for m in medicine] or [0])
     next_s = max([id_number(k, 1) for k in batches] or [0])
     number = max([id_number(b["bill_id"], 4) for b in bills] or [0])
@@ -294,8 +290,7 @@ def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine,
         for ln in ls:
             events.append((ln["posted_at"], 1, seq, ln["line_no"], "receipt", ln))
     for c in changes:
-        if c["posted_at"].date() == day and c["action"] in ("update_stock", "delete_stock", "create_user",
-                                                             "register", "delete_user"):
+        if c["posted_at"].date() == day:
             events.append((c["posted_at"], 0, c["change_seq"], 0, "edit", c))
     events.sort(key=lambda e: e[:4])
 
@@ -326,11 +321,43 @@ def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine,
             a, f = e["action"], e["form"] or {}
             if a in ("create_user", "register"):
                 role = "admin" if a == "register" and f.get("role") == "admin" else "employee"
-                if "" not in (trim(e["record_id"]), trim(f.get("username")), trim(f.get("email"))):
-                    accounts.add((role, trim(e["record_id"])))
+                account = (role, trim(e["record_id"]))
+                if "" in (account[1], trim(f.get("username")), trim(f.get("email"))):
+                    out[("edit", seq, None)] = ("missing_field",)
+                else:
+                    out[("edit", seq, None)] = ("exists" if account in accounts else "created",)
+                    accounts.add(account)
                 continue
             if a == "delete_user":
-                accounts.discard(("employee", e["record_id"]))
+                account = ("employee", e["record_id"])
+                out[("edit", seq, None)] = ("deleted" if account in accounts else "not_found",)
+                accounts.discard(account)
+                continue
+            if a in ("add_vendor", "update_vendor", "remove_vendor"):
+                present = e["record_id"] in vendors
+                done = {"add_vendor": "exists", "update_vendor": "updated", "remove_vendor": "removed"}[a]
+                out[("edit", seq, None)] = (done if present else "added" if a == "add_vendor" else "not_found",)
+                if a == "add_vendor":
+                    vendors.add(e["record_id"])
+                elif a == "remove_vendor":
+                    vendors.discard(e["record_id"])
+                continue
+            if a in ("update_product", "delete_product"):
+                mid, name = trim(e["record_id"]), trim(f.get("medicine_name")).lower()
+                if a == "update_product":
+                    outcome = "invalid" if "" in (mid, name) else "updated" if mid in names else "not_found"
+                    if outcome == "updated":
+                        names[mid] = name
+                else:
+                    stocked = any(b[0] == mid for b in batches.values())
+                    outcome = ("invalid_id" if mid == "" else "has_stock" if stocked
+                               else "deleted" if mid in names else "not_found")
+                    if outcome == "deleted":
+                        del names[mid]
+                out[("edit", seq, None)] = (outcome,)
+                continue
+            if a not in ("update_stock", "delete_stock"):
+                out[("edit", seq, None)] = ("unknown_action",)
                 continue
             sid = trim(e["record_id"])
             if a == "update_stock" and sid == "":
@@ -339,7 +366,7 @@ def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine,
                 out[("edit", seq, None)] = ("not_found",)
             elif a == "update_stock":
                 b = batches[sid]
-                b[2] = ymd(f.get("expiry_date"))
+                b[1], b[2] = trim(f.get("batch_no")), ymd(f.get("expiry_date"))
                 b[3], b[4] = php_int(f.get("quantity")), cents(php_number(f.get("selling_price")))
                 out[("edit", seq, None)] = ("updated",)
             else:
@@ -350,19 +377,21 @@ def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine,
                     out[("edit", seq, None)] = ("not_expired",)
         elif kind == "receipt":
             outcome = line_outcome[(seq, line_no)]
-            out[("receipt", seq, line_no)] = (outcome,)
             if outcome != "accepted":
+                out[("receipt", seq, line_no)] = (outcome, None, None)
                 continue
             name = trim(e["medicine_name"]).lower()
-            if name not in names:
+            mid = min((i for i, n in names.items() if n == name), default=None)
+            if mid is None:
                 next_p += 1
-                names[name] = fmt("P", next_p)
-            mid = names[name]
+                mid = fmt("P", next_p)
+                names[mid] = name
             pair = (mid, trim(e["batch_no"]))
-            if pair not in pair_ids:
+            sid = min((k for k, b in batches.items() if (b[0], b[1]) == pair), default=None)
+            if sid is None:
                 next_s += 1
-                pair_ids[pair] = fmt("S", next_s)
-            sid = pair_ids[pair]
+                sid = fmt("S", next_s)
+            out[("receipt", seq, line_no)] = (outcome, mid, sid)
             q, exp, price = php_int(e["quantity"]), ymd(trim(e["expiry_date"])), cents(php_number(e["selling_price"]))
             if sid in batches:
                 b = batches[sid]

@@ -1,26 +1,69 @@
 """The day replay equals applying the day's posts one at a time in time order."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
+from dispensary.operators.replay import replay_day
 from dispensary.plans import replay
 from tests import models
 
 
+def test_edits_change_what_later_posts_meet(spark):
+    """Each receipt goes to what bears its name and batch number at its time, also to records made that day."""
+    at = lambda minute: dt.datetime(2024, 6, 1, 9, minute)
+    form = ("medicine_name string, description string, batch_no string, expiry_date string, quantity string, "
+            "selling_price string, name string, phone string, address string, username string, email string, role string")
+    edit = lambda seq, minute, action, record, **f: (seq, at(minute), action, record, tuple(
+        f.get(c.split()[0]) for c in form.split(", ")))
+    changes = [
+        edit(9, 1, "update_product", "P001", medicine_name="New"), edit(2, 5, "update_stock", "S001", batch_no="B2",
+                                                                        expiry_date="2020-01-01", quantity="5", selling_price="1"),
+        edit(3, 9, "delete_stock", "S001"), edit(4, 13, "update_product", "P003", medicine_name="Third"),
+        edit(5, 20, "delete_product", "P002"), edit(6, 21, "add_vendor", "V1"), edit(7, 22, "update_vendor", "V1"),
+        edit(8, 23, "sing", "x"),
+    ]
+    receipt = lambda seq, minute, name, batch: (seq, 1, at(minute), "receive", "V1", "2024-06-01", name, "d", "A1", batch,
+                                                "2030-01-01", "2", "1", "3")
+    receipts = [receipt(1, 2, "new", "B1"), receipt(2, 3, "Old", "B1"), receipt(3, 6, "New", "B2"), receipt(4, 7, "New", "B1"),
+                receipt(5, 10, "New", "B2"), receipt(6, 14, "Third", "B1"), receipt(7, 15, "old", "B1")]
+    frame = spark.createDataFrame
+    result = replay_day(
+        "2024-06-01",
+        frame([(1, at(30), "E1", "P003", "2", "Cash", "c", "9876543210")], "request_seq long, request_ts timestamp_ntz, emp_id string, "
+              "medicine_id string, quantity string, payment_method string, customer_name string, customer_contact string"),
+        frame(receipts, "request_seq long, line_no int, posted_at timestamp_ntz, form string, vendor_id string, purchase_date string, "
+              "medicine_name string, description string, admin_id string, batch_no string, expiry_date string, quantity string, "
+              "cost_price string, selling_price string"),
+        frame(changes, f"change_seq long, posted_at timestamp_ntz, action string, record_id string, form struct<{form.replace(' string', ':string')}>"),
+        frame([("S001", "P001", "B1", "2030-01-01", 4, Decimal(1))], "stock_id string, medicine_id string, batch_no string, "
+              "expiry_date string, quantity int, selling_price decimal(12,2)"),
+        frame([("P001", "Old", ""), ("P002", "Idle", "")], "medicine_id string, medicine_name string, description string"),
+        frame([], "vendor_id string, name string, phone string, address string"), frame([], "bill_id string"),
+        frame([("E1", "employee", "e", "e")], "account_id string, role string, username string, email string"))
+    rows = {(r.kind, r.seq): (r.outcome, r.medicine_id, r.stock_id) for r in result.posts.collect()}
+    assert [rows["receipt", i][1:] for i in range(1, 8)] == [
+        ("P001", "S001"), ("P003", "S002"), ("P001", "S001"), ("P001", "S003"), ("P001", "S001"), ("P003", "S002"), ("P004", "S004")]
+    assert [rows["edit", i][0] for i in range(2, 10)] == [
+        "updated", "not_expired", "updated", "deleted", "added", "updated", "unknown_action", "updated"]
+    assert rows["sale", 1] == ("ok", "P003", "S002")
+
+
 @pytest.mark.parametrize("which,day", [("sf001", dt.date(2024, 6, 1)), ("sf001", dt.date(2024, 6, 17)),
                                        ("odd", dt.date(2024, 6, 3))])
 def test_replay_matches_model(request, spark, out_dir, which, day):
     root = request.getfixturevalue(which)
     got = replay.replay_day_of_posts(spark, root, day=day, out=out_dir)
     expected = models.replay_day(day, *(models.load(root, n) for n in (
-        "sale_request", "purchase_request", "change_request", "stock_batch", "medicine", "bill", "staff_account")))
+        "sale_request", "purchase_request", "change_request", "stock_batch", "medicine", "vendor", "bill",
+        "staff_account")))
     rows = {}
     for r in got.collect():
         if r.kind == "sale":
             rows[("sale", r.seq, None)] = (r.outcome, r.stock_id, r.available, r.amount, r.bill_id)
         elif r.kind == "receipt":
-            rows[("receipt", r.seq, r.line_no)] = (r.outcome,)
+            rows[("receipt", r.seq, r.line_no)] = (r.outcome, r.medicine_id, r.stock_id)
         else:
             rows[("edit", r.seq, None)] = (r.outcome,)
     assert rows.keys() == expected.keys()
