@@ -76,8 +76,9 @@ CREATIVE_COMMONS = {
 #: How a notice opens, in normalised words; every opening becomes "under".
 OPENING = (r"^(?:this \w+ is )?(?:licensed|released|distributed|available|published) under "
            r"(?:the terms of )?(?:the |a )?")
-#: Where a sentence ends: after its mark, after a colon that ends a line, and at an empty line.
-SENTENCE_END = r"(?<=[.!?;])\s+|(?<=:)[ \t]*\n|\n\s*\n"
+#: Where a sentence ends: after its mark except in "v. 2.0", after a colon that ends a line, and at a line without
+#: words, which may hold comment marks. Marks before the next word go with the end.
+SENTENCE_END = (r"(?:(?<=[.!?;])(?<!\b[vV]\.)\s|(?<=:)[ \t\r]*\n|\n[^\p{L}\p{N}]*\n)[^\p{L}\p{N}]*")
 
 
 def normalised(sentence: str) -> str:
@@ -93,7 +94,8 @@ def known_sentences() -> dict[str, str]:
                                          f"Creative Commons {words} {version} International License"]
     known = {normalised(s): k for k, s in SENTENCES.items()}
     for licence, called in names.items():
-        known[normalised(f"SPDX-License-Identifier: {licence}")] = licence
+        for suffix in ("", "-only", "-or-later") if "GPL" in licence else ("",):
+            known[normalised(f"SPDX-License-Identifier: {licence}{suffix}")] = licence
         for name in called:
             known[normalised(f"Licensed under the {name}")] = licence
     return known

@@ -2,7 +2,7 @@
 
 import textwrap
 
-from dispensary.llm.licenses import SENTENCES, find_licenses
+from dispensary.llm.licenses import RULES, SENTENCES, find_licenses
 
 
 def test_stated_licenses(spark):
@@ -21,3 +21,27 @@ def test_stated_licenses(spark):
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string, licenses string")).collect()
     assert [(r.doc_id, r.licenses) for r in found] == [(i, cases.get(t, "")) for i, t, _ in rows]
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_usual_file_headers(spark):
+    """Every rule is met by its licence's text in comments below a copyright line without a full stop."""
+    def paragraphs(rule):
+        bullets = {"bsd-source": "1. ", "bsd-binary": "2. ", "bsd-names": "3. "}
+        if rule[0].startswith(("apache", "gpl")):
+            return [" ".join(SENTENCES[k] for k in rule)]
+        return [bullets.get(k, "") + SENTENCES[k] for k in rule]
+
+    cases = []
+    for licence, rules in RULES.items():
+        for rule in rules:
+            for width in (70, 1000):
+                lines = "\n\n".join(textwrap.fill(p, width) for p in ["Copyright (c) 2020 A. Writer", *paragraphs(rule)]).split("\n")
+                for mark in ("", "# ", "// ", " * "):
+                    cases.append(("\n".join((mark + x).rstrip() for x in lines) + "\n\ncode", licence))
+    cases += [("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+               "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", "MPL-2.0")]
+    cases += [(f"// SPDX-License-Identifier: {name}{end}\ncode", name)
+              for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0") for end in ("", "-only", "-or-later")]
+    found = find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    wrong = [(cases[r.doc_id], r.licenses) for r in found if r.licenses != cases[r.doc_id][1]]
+    assert not wrong, wrong[:3]
