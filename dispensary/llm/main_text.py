@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 from math import exp, log, log1p
@@ -24,6 +25,8 @@ BLOCKS = set("html body address article aside blockquote center dd details dialo
              "h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text is never shown as text.
 UNSEEN = set("script style title noscript template svg math iframe object canvas audio video select button textarea datalist".split())
+#: Those of them whose markup is text too, up to their end tag.
+RAW = {"script", "style", "title", "textarea", "iframe"}
 #: Elements that an element of the key ends, as authors may leave out the end tag.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements beyond which no end tag is implied.
@@ -48,6 +51,55 @@ class Node:
             self.features.append("hidden")
 
 
+def unseen_parts(parts: list[tuple]) -> dict[int, int]:
+    """Where each unseen element starts among a page's parts, and where the page is seen again.
+
+    That is after its end tag. An element still open when a block around it
+    ends, or the page does, lacks its end tag and hides no more than what comes
+    before the next block.
+    """
+    seen_again: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []  # open blocks and unseen elements
+    count: Counter = Counter()
+    waiting: list[int] = []  # unseen elements in which no block has started yet
+    raw, start = "", 0
+    for k, (add, tag, *_) in enumerate(parts):
+        if add is Page.add_text:
+            continue
+        starts = add is Page.add_start
+        if raw:
+            if not starts and tag == raw:
+                seen_again[start], raw = k + 1, ""
+        elif starts and tag in RAW:
+            raw, start = tag, k
+        elif starts and (tag in UNSEEN or tag in BLOCKS):
+            if tag in UNSEEN:
+                waiting.append(k)
+            else:
+                for i in waiting:
+                    seen_again[i] = k
+                waiting = []
+            stack.append((tag, k))
+            count[tag] += 1
+        elif not starts and count[tag]:
+            while True:
+                last, i = stack.pop()
+                count[last] -= 1
+                if last == tag:
+                    break
+                if last in UNSEEN:
+                    seen_again.setdefault(i, k)
+            if tag in UNSEEN:
+                seen_again[i] = k + 1
+            while waiting and waiting[-1] in seen_again:
+                waiting.pop()
+    if raw:
+        seen_again[start] = len(parts)
+    for i in waiting:
+        seen_again[i] = len(parts)
+    return seen_again
+
+
 class Page(HTMLParser):
     """A page's block elements in order, parents first, and its runs of text with the block each is in."""
 
@@ -55,23 +107,38 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes, self.open, self.runs = [Node("page", -1, {})], [0], []
         self.text: list[str] = []
-        self.unseen, self.link = "", False
+        self.link = False
+        self.parts: list[tuple] = []
         self.feed(html)
         self.close()
+        seen_again, k = unseen_parts(self.parts), 0
+        while k < len(self.parts):
+            if k in seen_again:
+                k = seen_again[k]
+                continue
+            add, *part = self.parts[k]
+            add(self, *part)
+            k += 1
+        self.parts = []
         self.end_run()
 
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.parts.append((Page.add_start, tag, attrs))
+
+    def handle_endtag(self, tag: str) -> None:
+        self.parts.append((Page.add_end, tag))
+
+    def handle_data(self, data: str) -> None:
+        self.parts.append((Page.add_text, data))
+
     def end_run(self) -> None:
         run = " ".join("".join(self.text).split())
         if run:
             self.runs.append((self.open[-1], run))
         self.text = []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.unseen:
-            return
-        if tag in UNSEEN:
-            self.unseen = tag
-        elif tag == "a":
+    def add_start(self, tag: str, attrs: list) -> None:
+        if tag == "a":
             self.link = True
         elif tag in ("br", "img", "input"):
             self.text.append(" ")
@@ -97,10 +164,8 @@ class Page(HTMLParser):
         if tag in ("svg", "math"):
             self.handle_endtag(tag)
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            self.unseen = "" if tag == self.unseen else self.unseen
-        elif tag == "a":
+    def add_end(self, tag: str) -> None:
+        if tag == "a":
             self.link = False
         elif tag in BLOCKS:
             self.end_run()
@@ -109,12 +174,11 @@ class Page(HTMLParser):
                     del self.open[depth:]
                     break
 
-    def handle_data(self, data: str) -> None:
-        if not self.unseen:
-            self.text.append(data)
-            node, size = self.nodes[self.open[-1]], len(data.strip())
-            node.chars += size
-            node.linked += size * self.link
+    def add_text(self, data: str) -> None:
+        self.text.append(data)
+        node, size = self.nodes[self.open[-1]], len(data.strip())
+        node.chars += size
+        node.linked += size * self.link
 
     def describe(self) -> None:
         """Add what the text below each node looks like to its features."""

@@ -6,7 +6,7 @@ from math import exp
 
 import pytest
 
-from dispensary.llm.main_text import Page, extract_main_text, labelled_page, trained_model
+from dispensary.llm.main_text import RAW, UNSEEN, Page, extract_main_text, labelled_page, trained_model
 
 
 def test_held_out_accuracy():
@@ -33,6 +33,18 @@ def test_marginals_match_the_sum_over_all_labellings():
     assert found == pytest.approx([o / total for o in ones])
 
 
+@pytest.mark.parametrize("tag", sorted(UNSEEN - RAW))
+def test_unseen_elements_without_end_tag(tag):
+    runs = lambda html: [run for _, run in Page(html).runs]
+    assert runs(f"<div><{tag}>Share</div><article><p>One</article>") == ["One"]
+    assert runs(f"<{tag}>Share<article><p>One</article><p>Two<{tag}>More</{tag}> words") == ["One", "Two words"]
+    assert runs(f"<p>One<{tag}><div>no</div><p>no</p></{tag}> two") == ["One two"]
+    assert runs(f"<p>One<{tag}>no<{tag}>no</{tag}>no</{tag}> two") == ["One two"]
+    assert runs(f"<p>One<{tag}>no") == ["One"]
+    assert runs(f"<{tag}>no<p>yes</p>" * 20_000) == ["yes"] * 20_000
+    assert runs(f"<{tag}>" * 20_000 + "no" + f"</{tag}>" * 20_000 + "yes") == ["yes"]
+
+
 def test_pages(spark):
     cases = {
         "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two&nbsp;<b>three<br>four<p>Five</article><footer>&copy; us</footer>":
