@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import chats, contamination, licenses, main_text, mixing, personal_data, repeats, simhash, toxicity, vector_links
+from dispensary.llm import bpe, chats, contamination, licenses, main_text, mixing, personal_data, repeats, simhash, toxicity, vector_links
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +68,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens every document has, with digests of its token ids and of the text they decode to.
+
+    ``vocabulary`` is a byte-level BPE vocabulary, by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    automaton = bpe.compile_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = bpe.encode_texts(table(spark, root, "documents").select("doc_id", "text"), automaton)
+    return bpe.decode_tokens(tokens, automaton).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
