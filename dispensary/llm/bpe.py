@@ -11,10 +11,12 @@ all ways to cut a word into tokens, one alone is a path of this automaton.
 from __future__ import annotations
 
 import json
+import re
 from itertools import chain
 from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ from dispensary.llm.common import map_texts
 
 #: How byte-level vocabularies cut text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII text, which takes half the time.
+SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Encoded words a task remembers; longer words are encoded each time.
-KNOWN_WORDS, KNOWN_LENGTH = 400_000, 64
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
 START = 0
 
 
@@ -124,10 +128,6 @@ class Automaton:
             end -= len(self.labels[last[end]])
         return tuple(reversed(tokens))
 
-    def decode(self, tokens: list[int]) -> str:
-        """The text of tokens; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
-
 
 class Encoder(dict):
     """Encodes texts and remembers the tokens of short words."""
@@ -147,7 +147,9 @@ class Encoder(dict):
 
     def words(self, text: str) -> list[str]:
         """The text's words; where a character is newer than Python's tables, as the vocabulary's own library cuts them."""
-        if text.isascii() or not any(category(c) == "Cn" for c in set(text)):
+        if text.isascii():
+            return SPLIT_ASCII.findall(text)
+        if not any(category(c) == "Cn" for c in set(text)):
             return SPLIT.findall(text)
         return [text[a:b] for _, (a, b) in pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
@@ -195,10 +197,15 @@ def encode_texts(docs: DataFrame, automaton: Automaton, text: str = "text") -> D
 
 
 def decode_tokens(docs: DataFrame, automaton: Automaton, tokens: str = "tokens") -> DataFrame:
-    """``docs`` with ``decoded``, the text of each row's token ids; null where they are. A column named ``decoded`` is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    """``docs`` with ``decoded``, the text that the labels of each row's token ids spell; null where they are.
+
+    Bytes that are no UTF-8 become U+FFFD. A column named ``decoded`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(automaton.labels)
 
-    @F.pandas_udf("string")
-    def decode(column):
-        return column.map(lambda ids: None if ids is None else shared.value.decode(ids.tolist()))
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        ids, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0).to_numpy())
+        texts = (b"".join(map(shared.value.__getitem__, own.tolist())).decode("utf-8", "replace") for own in np.split(ids, ends[:-1]))
+        return pa.array([text if valid else None for text, valid in zip(texts, column.is_valid().to_pylist())], pa.string())
     return docs.withColumn("decoded", decode(F.col(f"`{tokens}`")))

@@ -78,6 +78,8 @@ def test_equals_library_on_odd_texts(spark):
     found = decode_tokens(encode_texts(docs, automaton), automaton).collect()
     assert sorted((r.doc_id, r.decoded, r.row) for r in found) == sorted((i, t or "", row) for i, t, row, _ in rows)
     assert encode_texts(docs.where("false"), automaton).count() == 0
+    ids = spark.createDataFrame([(1, [0]), (2, None), (3, []), (4, [198, 50256, 255])], "doc_id long, tokens array<int>").coalesce(1)
+    assert [r.decoded for r in decode_tokens(ids, automaton).collect()] == ["!", None, "", "\n<|endoftext|>" + library.decode([255])]
 
 
 def test_table_equals_library(spark, sf0001):
