@@ -52,10 +52,10 @@ def _first_seq(df: DataFrame, key: list[str], condition: Column, name: str) -> D
 
 
 def _exists_in(df: DataFrame, keys: DataFrame, left_on: list, name: str) -> DataFrame:
-    """Flag rows of ``df`` whose ``left_on`` columns match a row of ``keys`` (its columns in order)."""
+    """Flag rows of ``df`` whose ``left_on`` columns match a row of ``keys`` (its columns in order); NULL matches NULL."""
     k = keys.distinct()
     renamed = k.toDF(*[f"_k{i}" for i in range(len(k.columns))]).withColumn(name, F.lit(True))
-    cond = [F.col(c) == F.col(f"_k{i}") for i, c in enumerate(left_on)]
+    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(left_on)]
     on = cond[0]
     for c in cond[1:]:
         on = on & c

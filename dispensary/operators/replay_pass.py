@@ -7,7 +7,11 @@ number as they are called at that moment, creating what is missing; 'rename'
 and 'discontinue' edit a medicine, 'update' and 'delete' a batch, and 'sale'
 draws on the sellable batch with the earliest expiry, then lowest stock_id,
 never spilling. Expiry days are integers (days since 1970-01-01) or NULL when
-not a real date; prices are integer cents.
+not a real date; prices are integer cents. Texts that decide nothing (a
+medicine's written name and description, a batch's written expiry) ride along.
+
+Every post gets a row with its outcome. Every medicine and batch that a day's
+posts changed gets a row with its state at the end of that day.
 
 This module imports only the standard library and pyarrow and is shipped to
 Python workers by value.
@@ -19,16 +23,23 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-OUTPUT_SCHEMA = ("event_id string, outcome string, medicine_id string, stock_id string, available int, "
-                 "price_cents bigint, new_medicine boolean, new_stock boolean")
-_OUTPUT = pa.schema([("event_id", pa.string()), ("outcome", pa.string()), ("medicine_id", pa.string()),
-                     ("stock_id", pa.string()), ("available", pa.int32()), ("price_cents", pa.int64()),
-                     ("new_medicine", pa.bool_()), ("new_stock", pa.bool_())])
-_MEDICINE, _NUMBER, _EXPIRY, _QUANTITY, _PRICE = range(5)
+_FIELDS = {
+    "event_id": ("string", pa.string()), "outcome": ("string", pa.string()), "medicine_id": ("string", pa.string()),
+    "stock_id": ("string", pa.string()), "available": ("int", pa.int32()), "price_cents": ("bigint", pa.int64()),
+    "new_medicine": ("boolean", pa.bool_()), "new_stock": ("boolean", pa.bool_()),
+    # of closing states only
+    "state": ("string", pa.string()), "closing_day": ("int", pa.int32()), "present": ("boolean", pa.bool_()),
+    "closing_batch_no": ("string", pa.string()), "expiry_date": ("string", pa.string()),
+    "closing_quantity": ("int", pa.int32()), "medicine_name": ("string", pa.string()), "closing_description": ("string", pa.string()),
+}
+OUTPUT_SCHEMA = ", ".join(f"{name} {kind}" for name, (kind, _) in _FIELDS.items())
+_OUTPUT = pa.schema([(name, kind) for name, (_, kind) in _FIELDS.items()])
+_MEDICINE, _NUMBER, _EXPIRY, _QUANTITY, _PRICE, _WRITTEN = range(6)
 
 
 class Shelf:
@@ -42,9 +53,15 @@ class Shelf:
         self.held: Counter = Counter()
         # per medicine a heap of (expiry, stock_id); entries that no longer hold are dropped when met
         self.queues: dict[str, list] = defaultdict(list)
-
-    def call(self, medicine: str, name: str | None) -> None:
-        """Set a medicine's name, or remove the medicine when the name is None."""
+        self.written: dict[str, tuple] = {}
+        # what the current day's posts changed, in order
+        self.changed_medicines: dict[str, None] = {}
+        self.changed_batches: dict[str, str] = {}
+
+    def call(self, medicine: str, name: str | None, *written: str | None) -> None:
+        """Set a medicine's name and written texts, or remove the medicine when the name is None."""
+        self.written[medicine] = written
+        self.changed_medicines[medicine] = None
         self.named[self.names.pop(medicine, None)].discard(medicine)
         if name is not None:
             self.names[medicine] = name
@@ -53,12 +70,14 @@ class Shelf:
     def remove(self, stock: str) -> None:
         batch = self.batches.pop(stock, None)
         if batch:
+            self.changed_batches[stock] = batch[_MEDICINE]
             self.numbered[batch[_MEDICINE], batch[_NUMBER]].discard(stock)
             self.held[batch[_MEDICINE]] -= 1
 
     def put(self, stock: str, batch: list) -> None:
         self.remove(stock)
         self.batches[stock] = batch
+        self.changed_batches[stock] = batch[_MEDICINE]
         self.numbered[batch[_MEDICINE], batch[_NUMBER]].add(stock)
         self.held[batch[_MEDICINE]] += 1
         if batch[_EXPIRY] is not None:
@@ -82,12 +101,12 @@ class Shelf:
             new_medicine = not known
             medicine = r["medicine_if_new"] or r["event_id"] if new_medicine else min(known)
             if new_medicine:
-                self.call(medicine, r["name"])
+                self.call(medicine, r["name"], r["title"], r["description"])
             same = self.numbered[medicine, r["batch_no"]]
             new_stock = not same
             stock = r["stock_if_new"] or r["event_id"] if new_stock else min(same)
             before = 0 if new_stock else self.batches[stock][_QUANTITY]
-            self.put(stock, [medicine, r["batch_no"], r["expiry"], before + r["quantity"], r["price"]])
+            self.put(stock, [medicine, r["batch_no"], r["expiry"], before + r["quantity"], r["price"], r["written_expiry"]])
             return "accepted", medicine, stock, None, None, new_medicine, new_stock
         if event in ("update", "delete"):
             batch = self.batches.get(stock)
@@ -97,7 +116,7 @@ class Shelf:
                 return "not_found", None, None, None, None, False, False
             medicine = batch[_MEDICINE]
             if event == "update":
-                self.put(stock, [medicine, r["batch_no"], r["expiry"], r["quantity"], r["price"]])
+                self.put(stock, [medicine, r["batch_no"], r["expiry"], r["quantity"], r["price"], r["written_expiry"]])
                 return "updated", medicine, stock, None, None, False, False
             if batch[_EXPIRY] is not None and batch[_EXPIRY] >= r["day"]:
                 return "not_expired", medicine, stock, None, None, False, False
@@ -106,7 +125,7 @@ class Shelf:
         if event == "rename":
             outcome = "invalid" if medicine == "" or r["name"] == "" else "updated" if medicine in self.names else "not_found"
             if outcome == "updated":
-                self.call(medicine, r["name"])
+                self.call(medicine, r["name"], r["title"], r["description"])
             return outcome, medicine, None, None, None, False, False
         if event == "discontinue":
             outcome = ("invalid_id" if medicine == "" else "has_stock" if self.held[medicine]
@@ -121,22 +140,46 @@ class Shelf:
         if r["quantity"] > batch[_QUANTITY]:
             return "insufficient_stock", medicine, stock, batch[_QUANTITY], None, False, False
         batch[_QUANTITY] -= r["quantity"]
+        self.changed_batches[stock] = medicine
         return "ok", medicine, stock, None, batch[_PRICE], False, False
 
 
+    def settle(self) -> None:
+        """Forget what has changed so far."""
+        self.changed_medicines, self.changed_batches = {}, {}
+
+    def close(self, day: int) -> Iterator[tuple]:
+        """The day's closing state of all it changed, as output rows."""
+        for medicine in self.changed_medicines:
+            title, description = self.written[medicine] or (None, None)
+            yield (None, None, medicine, None, None, None, None, None, "medicine", day, medicine in self.names, None, None, None, title, description)
+        for stock, medicine in self.changed_batches.items():
+            batch = self.batches.get(stock)
+            number, quantity, price, written = (batch[i] for i in (_NUMBER, _QUANTITY, _PRICE, _WRITTEN)) if batch else [None] * 4
+            yield (None, None, medicine, stock, None, price, None, None, "batch", day, batch is not None, number, written, quantity, None, None)
+        self.settle()
+
+
 def replay_partition(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    group, shelf = None, Shelf()
-    for frame in frames:
+    group, day, shelf = None, None, Shelf()
+    no_state = (None,) * 8
+    for frame in chain(frames, [None]):
         rows = []
-        for r in frame.to_pylist():
+        for r in frame.to_pylist() if frame is not None else [{"group": None, "kind": None}]:
+            if r["group"] != group or r["kind"] == 2 and r["day"] != day:
+                if day is not None:
+                    rows += shelf.close(day)
+                day = r["day"] if r["kind"] == 2 else None
             if r["group"] != group:
                 group, shelf = r["group"], Shelf()
             if r["kind"] == 0:
-                shelf.call(r["medicine_id"], r["name"])
+                shelf.call(r["medicine_id"], r["name"], r["title"], r["description"])
             elif r["kind"] == 1:
-                shelf.put(r["stock_id"], [r["medicine_id"], r["batch_no"], r["expiry"], r["quantity"], r["price"]])
-            else:
-                rows.append((r["event_id"], *shelf.apply(r)))
+                shelf.put(r["stock_id"], [r["medicine_id"], r["batch_no"], r["expiry"], r["quantity"], r["price"], r["written_expiry"]])
+            elif r["kind"] == 2:
+                rows.append((r["event_id"], *shelf.apply(r), *no_state))
+            if r["kind"] != 2:
+                shelf.settle()
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _OUTPUT)], schema=_OUTPUT)
 

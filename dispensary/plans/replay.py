@@ -1,17 +1,23 @@
-"""Replay of one day's posts in time order."""
+"""Replay of posts in time order: one day's, or those of a range of days."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dispensary.operators import replay
+from dispensary.operators.common import as_date, date_lit
 from dispensary.operators.replay import replay_day
 from dispensary.sources.snapshots import new_run_folder, write_snapshot
 from dispensary.sources.tables import Tables
 
 # Form posts start on this day; the replay defaults to it.
 FIRST_POST_DAY = dt.date(2024, 6, 1)
+LAST_POST_DAY = dt.date(2024, 6, 30)
+#: Tables of which a replay leaves every day's closing state.
+STATES = ("medicine", "stock", "vendor", "staff_account", "counters")
 
 
 def replay_day_of_posts(spark: SparkSession, root: str, day: dt.date = FIRST_POST_DAY,
@@ -24,3 +30,40 @@ def replay_day_of_posts(spark: SparkSession, root: str, day: dt.date = FIRST_POS
     write_snapshot(result.posts, f"{folder}/posts")
     write_snapshot(result.bills, f"{folder}/bill")
     return spark.read.parquet(f"{folder}/posts")
+
+
+def opening_books(t: Tables) -> replay.Books:
+    """The given tables as the books of the first day."""
+    stock = t.raw("stock_batch")
+    numbers = replay.last_numbers(t.bill, t.purchase, t.purchase_line, t.medicine, stock)
+    return replay.Books(t.medicine, stock, t.vendor, t.staff_account, numbers)
+
+
+def closing_books(spark: SparkSession, folder: str, day: dt.date) -> replay.Books:
+    """The books as a replay written to ``folder`` left them at the end of ``day``."""
+    found = {name: spark.read.parquet(f"{folder}/{name}").filter(F.col("day") == date_lit(day)).drop("day") for name in STATES}
+    if found["counters"].isEmpty():
+        raise ValueError(f"{folder} holds no closing state of {day}")
+    return replay.Books(**found)
+
+
+def replay_days(spark: SparkSession, root: str, first: dt.date | str = FIRST_POST_DAY, last: dt.date | str = LAST_POST_DAY,
+                out: str | None = None, after: str | None = None) -> DataFrame:
+    """Replay the posts from ``first`` to ``last`` in time order and return one row per post.
+
+    Writes to ``out``: the outcomes of posts and of receipt lines, new bills and
+    purchases with their lines, and every day's closing medicines, stock,
+    vendors, staff and id counters, by day. A long range can be replayed in
+    pieces: ``after`` is the folder of the piece before, whose last day's
+    closing state this one starts from. Without it the tables of ``root`` are
+    the start. The rows are the same either way, and the tables stay as they are.
+    """
+    t = Tables(spark, root)
+    folder = out or new_run_folder(spark, "replayed-days")
+    books = closing_books(spark, after, as_date(first) - dt.timedelta(days=1)) if after else opening_books(t)
+    done = replay.replay_days(first, last, t.sale_request, t.purchase_request, t.change_request, books)
+    for name, table in vars(done).items():
+        # a task writes into one day's folder, or into a few
+        rows = table.repartition("day", F.pmod(F.xxhash64(table.columns[1]), F.lit(8))) if name in STATES[:-1] else table
+        write_snapshot(rows, f"{folder}/{name}", partition_by=["day"] if name in STATES else None)
+    return spark.read.parquet(f"{folder}/outcomes").select("day", "kind", "post_seq", "outcome", "record_id", "stock_id", "amount")

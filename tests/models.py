@@ -266,9 +266,11 @@ def apply_changes(changes, medicine, stock, vendor, staff):
 
 # ------------------------------------------------------------------ one day replayed in time order
 
-def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine, vendor, bills, staff):
+def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine, vendor, bills, staff, last=None, closing=None):
     """Outcome per post of ``day``: sales as post_sales, receipt lines as post_purchases, edits as
-    apply_changes, all in time order (edits, then receipts, then sales at the same instant)."""
+    apply_changes, all in time order (edits, then receipts, then sales at the same instant).
+    With ``last``, all days up to it; ``closing`` then gets the state at the end."""
+    last = last or day
     batches = {s["stock_id"]: [s["medicine_id"], s["batch_no"], ymd(s["expiry_date"]), s["quantity"],
                                s["selling_price"]] for s in stock}
     names = {m["medicine_id"]: m["medicine_name"].lower() for m in medicine}
@@ -280,17 +282,17 @@ def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine,
 
     events = []
     for r in sale_requests:
-        if r["request_ts"].date() == day:
+        if day <= r["request_ts"].date() <= last:
             events.append((r["request_ts"], 2, r["request_seq"], 0, "sale", r))
     by_req = defaultdict(list)
     for ln in purchase_requests:
-        if ln["form"] == "receive" and ln["posted_at"].date() == day:
+        if ln["form"] == "receive" and day <= ln["posted_at"].date() <= last:
             by_req[ln["request_seq"]].append(ln)
     for seq, ls in by_req.items():
         for ln in ls:
             events.append((ln["posted_at"], 1, seq, ln["line_no"], "receipt", ln))
     for c in changes:
-        if c["posted_at"].date() == day:
+        if day <= c["posted_at"].date() <= last:
             events.append((c["posted_at"], 0, c["change_seq"], 0, "edit", c))
     events.sort(key=lambda e: e[:4])
 
@@ -419,4 +421,7 @@ def replay_day(day, sale_requests, purchase_requests, changes, stock, medicine,
             b[3] -= qty
             number += 1
             out[key] = ("ok", sid, None, qty * b[4], fmt("BILL", number))
+    if closing is not None:
+        closing.update(medicine=names, stock=batches, vendor=vendors, staff_account=accounts,
+                       counters={"P": next_p, "S": next_s, "BILL": number})
     return out

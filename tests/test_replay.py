@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dispensary.operators.replay import replay_day
 from dispensary.plans import replay
@@ -70,3 +71,86 @@ def test_replay_matches_model(request, spark, out_dir, which, day):
     wrong = [(k, rows[k], v) for k, v in expected.items() if rows[k] != v]
     assert not wrong, wrong[:5]
     assert sum(1 for v in expected.values() if v[0] == "ok") > 0
+
+
+def read_state(spark, folder, name, day):
+    return spark.read.parquet(f"{folder}/{name}").filter(F.col("day") == F.lit(day)).collect()
+
+
+@pytest.mark.parametrize("which,days", [("sf001", 12), ("odd", 30)])
+def test_days_match_model_also_in_pieces(request, spark, tmp_path, which, days):
+    root = request.getfixturevalue(which)
+    first, last = dt.date(2024, 6, 1), dt.date(2024, 6, days)
+    closing = {}
+    tables = {n: models.load(root, n) for n in ("sale_request", "purchase_request", "change_request", "stock_batch", "medicine",
+                                                "vendor", "bill", "staff_account")}
+    expected = models.replay_day(first, *tables.values(), last=last, closing=closing)
+    whole = replay.replay_days(spark, root, first, last, out=f"{tmp_path}/whole").collect()
+    found = {(r.kind, r.post_seq): r for r in whole}
+    assert len(found) == len(whole)
+    for (kind, seq, line), outcome in expected.items():
+        if kind == "sale":
+            r = found[kind, seq]
+            sold = outcome[0] == "ok"
+            assert (r.outcome, r.stock_id, r.amount, r.record_id) == (outcome[0], outcome[1] if sold else None, outcome[3], outcome[4]), (r, outcome)
+        elif kind == "edit":
+            assert found["change", seq].outcome == outcome[0]
+        else:
+            assert found["receipt", seq].outcome == ("bad_header" if outcome[0] == "bad_header" else "posted")
+    assert {(k if k != "edit" else "change", s) for k, s, _ in expected} == set(found)
+    posted = sorted((r for r in whole if r.kind == "receipt" and r.record_id), key=lambda r: int(r.record_id[3:]))
+    assert [int(r.record_id[3:]) for r in posted] == list(range(int(posted[0].record_id[3:]), int(posted[0].record_id[3:]) + len(posted)))
+    assert [r.day for r in posted] == sorted(r.day for r in posted)
+
+    lines = {(r.request_seq, r.line_no): (r.outcome, r.medicine_id, r.stock_id) for r in spark.read.parquet(f"{tmp_path}/whole/receipt_lines").collect()}
+    assert lines == {(s, n): v for (k, s, n), v in expected.items() if k == "receipt"}
+    assert {r.medicine_id: r.medicine_name.lower() for r in read_state(spark, f"{tmp_path}/whole", "medicine", last)} == closing["medicine"]
+    stock = {r.stock_id: [r.medicine_id, r.batch_no, models.ymd(r.expiry_date), r.quantity, r.selling_price]
+             for r in read_state(spark, f"{tmp_path}/whole", "stock", last)}
+    assert stock == closing["stock"]
+    assert {r.vendor_id for r in read_state(spark, f"{tmp_path}/whole", "vendor", last)} == closing["vendor"]
+    assert {(r.role, r.account_id) for r in read_state(spark, f"{tmp_path}/whole", "staff_account", last)} == closing["staff_account"]
+    counters = {r.prefix: r.last_number for r in read_state(spark, f"{tmp_path}/whole", "counters", last)}
+    assert {p: counters[p] for p in closing["counters"]} == closing["counters"]
+
+    middle = dt.date(2024, 6, days // 3)
+    begin = replay.replay_days(spark, root, first, middle, out=f"{tmp_path}/begin").collect()
+    rest = replay.replay_days(spark, root, middle + dt.timedelta(days=1), last, out=f"{tmp_path}/rest", after=f"{tmp_path}/begin").collect()
+    assert sorted(begin + rest, key=str) == sorted(whole, key=str)
+    for name in replay.STATES:
+        one, other = (sorted(map(str, read_state(spark, f"{tmp_path}/{f}", name, last))) for f in ("whole", "rest"))
+        assert one == other
+
+
+def test_passes_do_not_grow_with_new_records(spark, monkeypatch):
+    """Many new medicines, some renamed under their new ids, settle in as many passes as a few."""
+    from dispensary.operators import replay as operator
+    passes = []
+    play = operator._play
+    monkeypatch.setattr(operator, "_play", lambda *args: passes.append(1) or play(*args))
+    at = lambda second: dt.datetime(2024, 6, 1, 9) + dt.timedelta(seconds=second)
+    shape = {c: "string" for c in ("medicine_name", "description", "batch_no", "expiry_date", "quantity", "selling_price", "name",
+                                   "phone", "address", "username", "email", "role")}
+    form = ", ".join(f"{c}: string" for c in shape)
+    counts = []
+    for new in (5, 200):
+        passes.clear()
+        receipts = [(i, 1, at(10 * i), "receive", "V1", "2024-06-01", f"new {i}", "d", "A1", "B1", "2030-01-01", "2", "1", "3") for i in range(new)]
+        edits = [(i, at(10 * i + 5), "update_product", f"P{i + 2:03d}", (f"name {i}", "d", *[None] * 10)) for i in range(0, new, 3)]
+        frame = spark.createDataFrame
+        result = operator.replay_day(
+            "2024-06-01", frame([], "request_seq long, request_ts timestamp_ntz, emp_id string, medicine_id string, quantity string, "
+                                    "payment_method string, customer_name string, customer_contact string"),
+            frame(receipts, "request_seq long, line_no int, posted_at timestamp_ntz, form string, vendor_id string, purchase_date string, "
+                            "medicine_name string, description string, admin_id string, batch_no string, expiry_date string, "
+                            "quantity string, cost_price string, selling_price string"),
+            frame(edits, f"change_seq long, posted_at timestamp_ntz, action string, record_id string, form struct<{form}>"),
+            frame([], "stock_id string, medicine_id string, batch_no string, expiry_date string, quantity int, selling_price decimal(12,2)"),
+            frame([("P001", "Old", "")], "medicine_id string, medicine_name string, description string"),
+            frame([], "vendor_id string, name string, phone string, address string"), frame([], "bill_id string"),
+            frame([], "account_id string, role string, username string, email string"))
+        rows = result.posts.collect()
+        assert {r.medicine_id for r in rows if r.kind == "receipt"} == {f"P{i + 2:03d}" for i in range(new)}
+        assert all(r.outcome == "updated" for r in rows if r.kind == "edit")
+        counts.append(len(passes))
+    assert counts[0] == counts[1] <= 4
