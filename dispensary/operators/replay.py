@@ -439,3 +439,19 @@ def replay_days(
         stock=daily_states(books.stock, batches, ["stock_id"], first, last),
         vendor=daily_states(books.vendor, vendors, ["vendor_id"], first, last),
         staff_account=daily_states(books.staff_account, accounts, ["role", "account_id"], first, last), counters=counters)
+
+
+def stockout_days(opening_medicine: DataFrame, opening_stock: DataFrame, sale_outcomes: DataFrame) -> DataFrame:
+    """Per day and medicine: what could be sold as the day began, and the sales lost because nothing could.
+
+    ``opening_medicine`` and ``opening_stock`` (conformed) hold the state each
+    ``day`` begins with, ``sale_outcomes`` the sale posts of a replay.
+    """
+    sellable = opening_stock.filter((F.col("quantity") > 0) & (F.col("expiry_date") >= F.col("day"))).groupBy("day", "medicine_id").agg(
+        F.sum("quantity").alias("sellable_units"))
+    missed = sale_outcomes.filter("kind = 'sale' AND outcome = 'no_stock'").groupBy("day", "medicine_id").agg(
+        F.count("*").alias("missed_posts"), F.sum("quantity").alias("missed_units"))
+    key = ["day", "medicine_id"]
+    return opening_medicine.select(*key).join(sellable, key, "left").join(missed, key, "left").select(
+        *key, F.col("sellable_units").isNull().alias("stocked_out"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sellable_units", "missed_posts", "missed_units")])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.dates import month_bounds, valid_month
 from dispensary.functions.labels import day_label, stamp_label
 from dispensary.operators.common import as_date, date_lit, money, on_days, once, zero_money
+from dispensary.sources.schemas import BILL_MONTH
 from dispensary.operators.numbering import top_k, with_position
 
 
@@ -28,7 +29,12 @@ def as_of_date(as_of: dt.date | str) -> dt.date:
 
 
 def bills_in(bill: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Bills whose calendar day of ``bill_date`` lies in [first, last], one per bill_id."""
+    """Bills whose calendar day of ``bill_date`` lies in [first, last], one per bill_id.
+
+    Of bills stored in a folder per month, only those of these months are read.
+    """
+    if BILL_MONTH in bill.columns:
+        bill = bill.filter(F.col(BILL_MONTH).between(f"{first:%Y-%m}", f"{last:%Y-%m}")).drop(BILL_MONTH)
     return once(bill.filter(on_days("bill_date", first, last)), "bill_id")
 
 

@@ -1,4 +1,4 @@
-"""Loading the raw extract into typed snapshots, and merging incremental bill extracts."""
+"""Loading the raw extract into typed snapshots that all jobs read as well, and merging incremental bill extracts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensary.sources.schemas import TABLE_NAMES
+from dispensary.sources.schemas import BILL_MONTH, TABLE_NAMES
 from dispensary.sources.snapshots import new_run_folder, write_snapshot
 from dispensary.sources.tables import Tables, conform_stock, dedupe
 
@@ -24,23 +24,27 @@ def load_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     expiry becomes a DATE plus a zero-date flag; bills are partitioned by month
     of bill_date. Returns one row per table with rows read and written.
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, "parquet")
     folder = out or new_run_folder(spark, "snapshots")
     counts = []
     for name in TABLE_NAMES:
         raw = t.raw(name)
-        clean = raw.distinct()
-        if name == "stock_batch":
-            clean = conform_stock(clean)
-        partition = None
-        if name == "bill":
-            clean = clean.withColumn("bill_month", F.date_format("bill_date", "yyyy-MM"))
-            partition = ["bill_month"]
-        path = write_snapshot(clean, f"{folder}/{name}", partition_by=partition)
+        path = write_table(raw.distinct(), name, folder)
         counts.append((name, raw.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, _COUNTS)
 
 
+def write_table(rows: DataFrame, name: str, folder: str) -> str:
+    """Write a table's rows as its typed snapshot in ``folder``, from where ``Tables`` reads it."""
+    if name == "stock_batch":
+        rows = conform_stock(rows)
+    if name != "bill":
+        return write_snapshot(rows, f"{folder}/{name}")
+    # a month's bills come from a few tasks, so its folder holds a few files
+    rows = rows.withColumn(BILL_MONTH, F.date_format("bill_date", "yyyy-MM")).repartition(BILL_MONTH, F.pmod(F.xxhash64("bill_id"), F.lit(8)))
+    return write_snapshot(rows, f"{folder}/{name}", partition_by=[BILL_MONTH])
+
+
 def merge_extract(snapshot: DataFrame, extract: DataFrame, key: str = "bill_id") -> DataFrame:
     """Merge an overlapping extract into a snapshot by key: one row per key, snapshot rows kept.
 

@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from dispensary.plans import REPORT_DAY, REPORT_MONTH
 from dispensary.plans.reports import dashboard_outputs, monthly_report_outputs
-from dispensary.sources.snapshots import work_folder, write_snapshot
+from dispensary.sources.snapshots import MARKER, hadoop_path, mark_complete, work_folder, write_snapshot
 
-MARKER = "_COMPLETE"
 _RUN = re.compile(r"^run=(\d+)$")
 
 _LISTING = T.StructType([
@@ -28,14 +27,8 @@ _LISTING = T.StructType([
 ])
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _runs(spark: SparkSession, day_folder: str) -> list[tuple[int, str, bool]]:
-    fs, p = _hadoop(spark, day_folder)
+    fs, p = hadoop_path(spark, day_folder)
     if not fs.exists(p):
         return []
     runs = []
@@ -43,7 +36,7 @@ def _runs(spark: SparkSession, day_folder: str) -> list[tuple[int, str, bool]]:
         m = _RUN.match(status.getPath().getName())
         if m:
             run_path = status.getPath().toString()
-            done_fs, marker = _hadoop(spark, f"{run_path}/{MARKER}")
+            done_fs, marker = hadoop_path(spark, f"{run_path}/{MARKER}")
             runs.append((int(m.group(1)), run_path, bool(done_fs.exists(marker))))
     return sorted(runs)
 
@@ -67,6 +60,5 @@ def report_run(spark: SparkSession, root: str, as_of: dt.date = REPORT_DAY, mont
         path = write_snapshot(df, f"{folder}/{name}")
         listing.append((name, spark.read.parquet(path).count()))
     write_snapshot(spark.createDataFrame(listing, _LISTING), f"{folder}/_listing")
-    fs, marker = _hadoop(spark, f"{folder}/{MARKER}")
-    fs.create(marker, False).close()
+    mark_complete(spark, folder)
     return spark.read.parquet(f"{folder}/_listing")

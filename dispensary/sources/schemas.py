@@ -103,3 +103,15 @@ CONFORMED_STOCK = _struct(
     ("stock_id", S), ("medicine_id", S), ("batch_no", S), ("expiry_date", T.DateType()),
     ("expiry_is_zero", T.BooleanType()), ("quantity", T.IntegerType()), ("selling_price", PRICE),
 )
+
+#: Snapshots hold bills in one folder per month of bill_date, named by this column.
+BILL_MONTH = "bill_month"
+
+#: Where snapshots are typed otherwise than the raw tables.
+SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
+    "stock_batch": _struct(
+        ("stock_id", S), ("medicine_id", S), ("batch_no", S), ("expiry_date", T.DateType()), ("expiry_is_zero", T.BooleanType()),
+        ("quantity", T.IntegerType()), ("selling_price", PRICE),
+    ),
+    "bill": T.StructType([*RAW_SCHEMAS["bill"].fields, T.StructField(BILL_MONTH, S, True)]),
+}

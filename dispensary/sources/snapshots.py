@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_COMPLETE"
+
 
 def work_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and job outputs.
@@ -29,6 +31,23 @@ def work_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the marker that tells readers that a folder's results are whole."""
+    fs, marker = hadoop_path(spark, f"{folder}/{MARKER}")
+    fs.create(marker, False).close()
+
+
 def new_run_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh, never-used folder for one run of ``job``."""
     root = (base or work_folder(spark)).rstrip("/")

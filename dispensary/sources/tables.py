@@ -4,6 +4,7 @@ Every read uses an explicit schema, never an inferred one, and checks the
 file footer against it first, so a file whose columns or types drifted fails
 loudly instead of producing NULL columns. Readers accept Parquet (the default)
 or CSV; a JDBC source conforms the same way through :func:`conform_frame`.
+Folders of typed snapshots, as the loading job writes them, are read too.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensary.functions.dates import is_zero_date, parse_ymd
-from dispensary.sources.schemas import RAW_SCHEMAS, TABLE_KEYS, UNIQUE_TABLES
+from dispensary.functions.dates import ZERO_DATE, is_zero_date, parse_ymd
+from dispensary.sources.schemas import BILL_MONTH, RAW_SCHEMAS, SNAPSHOT_SCHEMAS, TABLE_KEYS, UNIQUE_TABLES
+from dispensary.sources.snapshots import exists
 
 
 class SchemaMismatch(ValueError):
@@ -27,20 +29,23 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    return f"{root.rstrip('/')}/{name}.{fmt}"
+    return f"{root.rstrip('/')}/{name}" + ("" if fmt == "snapshot" else f".{fmt}")
 
 
 def read_table(
     spark: SparkSession, root: str, name: str, fmt: str = "parquet", check: bool = True
 ) -> DataFrame:
-    """Typed scan of one raw table stored as ``{root}/{name}.{fmt}``."""
+    """Typed scan of one raw table stored as ``{root}/{name}.{fmt}``, or of its snapshot in ``{root}/{name}``."""
     schema = RAW_SCHEMAS[name]
     path = table_path(root, name, fmt)
-    if fmt == "parquet":
+    if fmt in ("parquet", "snapshot"):
+        if fmt == "snapshot":
+            schema = SNAPSHOT_SCHEMAS.get(name, schema)
         if check:
-            found = spark.read.parquet(path).schema
-            if _shape(found) != _shape(schema):
-                raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {_shape(found)}")
+            # the month folders of bills are no column of the files
+            found = [field for field in _shape(spark.read.parquet(path).schema) if field[0] != BILL_MONTH]
+            if found != [field for field in _shape(schema) if field[0] != BILL_MONTH]:
+                raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {found}")
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return (
@@ -95,13 +100,19 @@ class Tables:
     Employees and admins are the two roles of ``staff_account``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str | None = None):
+        """``fmt`` is 'parquet', 'csv' or 'snapshot'; by default a folder with a ``medicine`` subfolder holds snapshots."""
         self.spark = spark
         self.root = root
-        self.fmt = fmt
+        self.fmt = fmt or ("snapshot" if exists(spark, table_path(root, "medicine", "snapshot")) else "parquet")
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, self.fmt)
+        """A table as exported. A snapshot's expiry dates become text again, NULL where the text was no date."""
+        table = read_table(self.spark, self.root, name, self.fmt)
+        if self.fmt == "snapshot" and name == "stock_batch":
+            written = F.when(F.col("expiry_is_zero"), ZERO_DATE).otherwise(F.col("expiry_date").cast("string"))
+            table = table.withColumn("expiry_date", written).drop("expiry_is_zero")
+        return table
 
     def _clean(self, name: str) -> DataFrame:
         return dedupe(self.raw(name), name)
@@ -112,6 +123,8 @@ class Tables:
 
     @cached_property
     def stock(self) -> DataFrame:
+        if self.fmt == "snapshot":
+            return read_table(self.spark, self.root, "stock_batch", self.fmt)
         return conform_stock(self.raw("stock_batch"))
 
     @cached_property

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.operators.replay import replay_day
-from dispensary.plans import replay
+from dispensary.plans import inventory, replay, reports
 from tests import models
 
 
@@ -154,3 +154,54 @@ def test_passes_do_not_grow_with_new_records(spark, monkeypatch):
         assert all(r.outcome == "updated" for r in rows if r.kind == "edit")
         counts.append(len(passes))
     assert counts[0] == counts[1] <= 4
+
+
+@pytest.fixture(scope="module")
+def closed(spark, sf0001, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("close"))
+    return replay.month_close(spark, sf0001, out=folder).first(), folder
+
+
+def test_month_close_reports_on_replayed_books(spark, sf0001, closed):
+    row, folder = closed
+    outcomes = replay.replay_days(spark, sf0001).collect()
+    old, june = models.load(sf0001, "bill"), lambda d: d is not None and (d.year, d.month) == (2024, 6)
+    sold = [r.amount for r in outcomes if r.kind == "sale" and r.outcome == "ok"] + [
+        b["total_amount"] for b in {b["bill_id"]: b for b in old}.values() if june(b["bill_date"])]
+    assert (row.month, row.sales_total, row.bill_count) == ("2024-06", sum(sold), len(sold))
+    new = spark.read.parquet(f"{folder}/replay/purchases").collect()
+    given = {p["purchase_id"]: (p["purchase_date"], p["total_amount"]) for p in models.load(sf0001, "purchase")}
+    bought = [total for day, total in [*given.values(), *((p.purchase_date, p.total_amount) for p in new)] if june(day)]
+    assert (row.purchase_total, row.purchase_count, row.gross_delta) == (sum(bought), len(bought), sum(sold) - sum(bought))
+    left = [r for r in read_state(spark, f"{folder}/replay", "stock", dt.date(2024, 6, 30)) if r.quantity > 0]
+    assert (row.closing_units, row.closing_value) == (sum(r.quantity for r in left), sum(r.quantity * r.selling_price for r in left))
+
+
+def test_stockout_days_match_daily_states(spark, sf0001, closed):
+    folder = f"{closed[1]}/replay"
+    found = {(r.day, r.medicine_id): tuple(r)[2:] for r in replay.stock_stockout_days(spark, sf0001, replayed=folder).collect()}
+    lost = [r for r in spark.read.parquet(f"{folder}/outcomes").collect() if r.outcome == "no_stock"]
+    seen = 0
+    for day in (dt.date(2024, 6, 1), dt.date(2024, 6, 2), dt.date(2024, 6, 30)):
+        before = day - dt.timedelta(days=1)
+        medicines, stock = ((models.load(sf0001, "medicine"), models.load(sf0001, "stock_batch")) if day.day == 1 else
+                            ([r.asDict() for r in read_state(spark, folder, n, before)] for n in ("medicine", "stock")))
+        for m in {m["medicine_id"] for m in medicines}:
+            units = [b["quantity"] for b in stock if b["medicine_id"] == m and b["quantity"] > 0 and (models.ymd(b["expiry_date"]) or before) >= day]
+            missed = [r.quantity for r in lost if (r.day, r.medicine_id) == (day, m)]
+            assert found[day, m] == (not units, sum(units), len(missed), sum(missed))
+            seen += 1
+        assert {m["medicine_id"] for m in medicines} == {m for d, m in found if d == day}
+    assert seen
+
+
+def test_jobs_read_snapshots_and_prune_months(spark, sf0001, closed):
+    snapshots = f"{closed[1]}/snapshots"
+    for module, jobs in ((reports, ("monthly_report", "top_medicines", "recent_bills", "payment_mix", "employee_leaderboard", "recent_transactions",
+                                    "daily_sales_history", "month_bills", "customer_count_by_month_approx")),
+                         (inventory, ("stock_status", "stock_list", "fefo_batch", "invoice_totals", "orphan_reference_report", "duplicate_batch_report"))):
+        for name in jobs:
+            job = getattr(module, name)
+            assert sorted(map(str, job(spark, snapshots).collect())) == sorted(map(str, job(spark, sf0001).collect())), name
+    plan = reports.top_medicines(spark, snapshots)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bill_month" in plan and "bill_month#" in plan and "<= 2024-05)" in plan
