@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.functions.dates import month_bounds
+from dispensary.functions.labels import day_label
 from dispensary.operators.common import money, once, zero_money
 from dispensary.operators.numbering import top_k_per_group
-from dispensary.operators.reports import lines_of
+from dispensary.operators.reports import bills_in, day_spine, lines_of, purchases_in
 
 # Relative standard deviation of the distinct-count sketch; 5% is five of these.
 CUSTOMER_SKETCH_RSD = 0.01
@@ -118,3 +120,41 @@ def bill_amount_quantiles(bill: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bill_count"), q.alias("_q")
     ).select("month", "bill_count", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
              F.col("_q")[2].alias("p99"))
+
+
+def chart_documents(bill: DataFrame, bill_line: DataFrame, purchase: DataFrame, medicine: DataFrame, first_month: str, last_month: str,
+                    k: int = 8) -> DataFrame:
+    """The monthly report's four charts for every month of a range, each as arrays and as a JSON document.
+
+    Days without sales or purchases count 0. A month without payments or
+    best sellers shows one 'No Data' label with the value 0. A chart holds a
+    month's days, its payment methods or its ``k`` best sellers, which are
+    summed before they are gathered.
+    """
+    first, last = month_bounds(first_month)[0], month_bounds(last_month)[1]
+    bills, purchases = bills_in(bill, first, last), purchases_in(purchase, first, last)
+    days = day_spine(bill.sparkSession, first, last)
+    sold = bills.groupBy(F.to_date("bill_date").alias("day")).agg(F.sum("total_amount").alias("amount"))
+    bought = purchases.groupBy(F.col("purchase_date").alias("day")).agg(F.sum("total_amount").alias("amount"))
+    method = F.col("payment_method")
+    payments = bills.groupBy(_month("bill_date").alias("month"), "payment_method").agg(F.sum("total_amount").alias("amount"))
+    best = top_medicines_by_month(bills, bill_line, medicine, k)
+
+    def points(rows: DataFrame, chart: str, month, order, label, value) -> DataFrame:
+        return rows.select(month.alias("month"), F.lit(chart).alias("chart"), F.struct(
+            *[c.alias(f"o{i}") for i, c in enumerate(order)], label.alias("label"), F.coalesce(value, F.lit(0)).cast("double").alias("value")).alias("point"))
+    no_text, day = F.lit(""), F.date_format("day", "yyyy-MM-dd")
+    zero = F.lit(0).cast("decimal(38,2)")
+    every = (
+        points(days.join(sold, "day", "left"), "daily_sales", _month("day"), [zero, F.lit(0), day], day_label("day"), F.col("amount"))
+        .unionByName(points(days.join(bought, "day", "left"), "daily_purchases", _month("day"), [zero, F.lit(0), day], day_label("day"), F.col("amount")))
+        .unionByName(points(payments, "payment_mix", F.col("month"), [(-F.col("amount")).cast("decimal(38,2)"), method.isNull().cast("int"), method],
+                            F.coalesce(method, F.lit("Unknown")), F.col("amount")))
+        .unionByName(points(best, "top_medicines", F.col("month"), [zero, F.col("position"), no_text], F.col("medicine_name"), F.col("qty_sold"))))
+    charts = every.groupBy("month", "chart").agg(F.array_sort(F.collect_list("point")).alias("points"))
+    frame = days.select(_month("day").alias("month")).distinct().withColumn(
+        "chart", F.explode(F.array(*map(F.lit, ("payment_mix", "top_medicines", "daily_sales", "daily_purchases")))))
+    filled = frame.join(charts, ["month", "chart"], "left").select(
+        "month", "chart", F.coalesce(F.col("points.label"), F.array(F.lit("No Data"))).alias("labels"),
+        F.coalesce(F.col("points.value"), F.array(F.lit(0.0))).alias("values"))
+    return filled.withColumn("document", F.to_json(F.struct("labels", "values")))

@@ -161,6 +161,19 @@ def product_stock_totals(medicine: DataFrame, stock: DataFrame, search: str | No
     )
 
 
+def inventory_page(medicine: DataFrame, stock: DataFrame, search: str, sort_by: str, stock_status: str, as_of: dt.date | str) -> DataFrame:
+    """The inventory page's two lists: products by ``search`` and ``sort_by``, and batches by ``stock_status``.
+
+    See ``product_stock_totals`` and ``stock_list`` for what the arguments do.
+    """
+    products = product_stock_totals(medicine, stock, search, sort_by).select(
+        F.lit("products").alias("section"), "position", F.col("medicine_id").alias("record_id"), "medicine_name",
+        F.col("total_quantity").alias("quantity"))
+    batches = stock_list(stock, medicine, as_of, stock_status).select(
+        F.lit("stock").alias("section"), "position", F.col("stock_id").alias("record_id"), "medicine_name", F.col("quantity").cast("bigint"))
+    return products.unionByName(batches)
+
+
 def stock_expiry_exposure(stock: DataFrame) -> DataFrame:
     """Quantity and selling value of in-stock batches by month of expiry ('zero' and 'none' apart)."""
     key = (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.dates import ZERO_DATE, parse_ymd
 from dispensary.functions.numbers import php_float, php_int
 from dispensary.functions.text import clean
-from dispensary.operators.common import as_date, date_lit, reuse
+from dispensary.operators.common import as_date, date_lit, once, reuse
 from dispensary.operators.numbering import last_before, with_key_aggregate
 
 NEVER_SEQ = 1 << 62
@@ -421,3 +421,38 @@ def change_targets(changes: DataFrame, medicine: DataFrame, stock_raw: DataFrame
         .unionByName(staff_account.select(F.col("role").alias("t"), F.col("account_id").alias("k")))
     )
     return _exists_in(posts, keys, ["target", "record_key"], "found")
+
+
+# ------------------------------------------------------------ duplicate catalog entries
+
+@dataclass
+class MergedMedicines:
+    """``merged`` has each removed medicine, its survivor and how many rows moved; the tables name survivors only."""
+
+    merged: DataFrame
+    medicine: DataFrame
+    stock: DataFrame
+    bill_line: DataFrame
+    purchase_line: DataFrame
+
+
+def merge_duplicate_medicines(medicine: DataFrame, stock_raw: DataFrame, bill_line: DataFrame, purchase_line: DataFrame) -> MergedMedicines:
+    """Merge medicines whose names differ in case and spacing alone into the one with the lowest id as text.
+
+    Stock batches, bill lines and purchase lines of the others then name the
+    survivor and are otherwise unchanged, so merging again finds nothing.
+    Empty names are never merged.
+    """
+    space = r"[ \t\n\r\x0b\f]+"
+    name = F.btrim(F.regexp_replace(F.lower("medicine_name"), space, " "))
+    named = medicine.select("medicine_id", name.alias("_name")).filter("_name != ''")
+    survivors = named.groupBy("_name").agg(F.min("medicine_id").alias("survivor_id"))
+    moves = reuse(named.join(survivors, "_name").filter("medicine_id != survivor_id").select("medicine_id", "survivor_id"))
+
+    merged, tables = moves, {}
+    for table, rows, count in (("stock", stock_raw, "batch_count"), ("bill_line", once(bill_line, "bill_detail_id"), "bill_line_count"),
+                               ("purchase_line", once(purchase_line, "purchase_detail_id"), "purchase_line_count")):
+        tables[table] = rows.join(moves, "medicine_id", "left").withColumn("medicine_id", F.coalesce("survivor_id", "medicine_id")).select(rows.columns)
+        moved = rows.select("medicine_id").join(moves.select("medicine_id"), "medicine_id", "left_semi").groupBy("medicine_id").agg(F.count("*").alias(count))
+        merged = merged.join(moved, "medicine_id", "left").na.fill(0, [count])
+    return MergedMedicines(merged, medicine.join(moves, "medicine_id", "left_anti"), **tables)

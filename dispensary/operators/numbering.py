@@ -109,6 +109,19 @@ def last_before(df: DataFrame, key: list[str], order: str, value: Column, name:
         name, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_chunk", "_value", "_local", "_carry")
 
 
+def total_before(df: DataFrame, key: list[str], chunk: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows that come earlier by ``chunk``, then ``order``.
+
+    Each (key, chunk) is summed on its own and the chunks before it come from a
+    summary with one row per (key, chunk), so a hot key's rows never form one window.
+    """
+    inside = Window.partitionBy(*key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(*key, chunk).agg(F.sum(value).alias("_sum")).select(*key, chunk, F.sum("_sum").over(earlier).alias("_carry"))
+    return df.withColumn("_local", F.sum(value).over(inside)).join(sums, [*key, chunk]).withColumn(
+        name, F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0))).drop("_local", "_carry")
+
+
 def join_on_key(df: DataFrame, per_key: DataFrame, key: list[str]) -> DataFrame:
     """Left join of per-key values onto rows, treating NULL key values as equal."""
     renamed = per_key.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(key)],
