@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes handled at once inside a task; a single longer text is still handled whole.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 1_000_000
 
 
 def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

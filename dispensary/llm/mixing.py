@@ -17,6 +17,8 @@ from dispensary.operators.common import reuse
 WEIGHTS = (3, 1, 2)
 #: Rank values are first counted in this many steps per source, so only one step is ever sorted row by row.
 STEPS = 1 << 16
+#: Tables with a row per source are broadcast up to this many sources, so that texts need no shuffle by source.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -65,8 +67,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
                     .withColumn("odds", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
                     .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
 
+    few = targets.count() <= BROADCAST_SOURCES
+
     def with_source(rows: DataFrame, per_source: DataFrame, how: str = "left") -> DataFrame:
         right = per_source.withColumnRenamed("source", "same")
+        right = F.broadcast(right) if few else right
         return rows.join(right, rows["source"].eqNullSafe(right["same"]), how).drop("same")
 
     # u lies strictly between 0 and 1; the rank grows with it and falls with the odds of inclusion, which are equal

@@ -226,9 +226,6 @@ def keep_first(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     Rows that share a ``doc_id`` count as one document, of which any row
     stays. Rows without a ``doc_id`` all stay.
     """
-    found = reuse(near_duplicates(docs, words, distance).groupBy("doc_id").agg(
-        F.min("component_id").alias("first"), F.count("*").alias("rows")))
-    # ids seldom repeat: the second part is then empty and reads nothing
-    once = docs.join(found.where("first != doc_id OR rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(found.where("first = doc_id AND rows > 1").select("doc_id"), "doc_id", "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
+    first = near_duplicates(docs, words, distance).where("component_id = doc_id").select("doc_id").distinct()
+    # one shuffle brings the texts to the ids that stay and repeated rows together
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
