@@ -148,12 +148,12 @@ def post_sales(
     largest existing one, in request_seq order; the line id is 'BD' plus the
     same number. Totals are quantity x batch price with no tax or discount.
     ``materialize`` (for example write-and-read-back) is applied to the
-    numbered outcomes, which every other output derives from, so the ordered
-    allocation pass runs once.
+    numbered outcomes, which every other output derives from.
     """
     checked = reuse(validate_sale_requests(requests, employee))
     valid = checked.filter(F.col("outcome") == "ok")
-    alloc = allocate_sales(valid, stock)
+    # the numbering and the outcomes both read the allocation; the ordered pass runs once
+    alloc = reuse(allocate_sales(valid, stock))
     outcomes = checked.join(alloc.withColumnRenamed("outcome", "_alloc"), "request_seq", "left").select(
         "request_seq", "request_ts",
         F.coalesce("_alloc", "outcome").alias("outcome"),

@@ -1,11 +1,12 @@
 """Sale posting as a stream: each micro-batch posts its requests against the stock the previous one left.
 
 The stream reads sale request files in request_seq order. Every micro-batch
-runs the batch posting job on its requests, with the stock snapshot and the
-last bill id committed by the previous micro-batch (or the given tables for
-the first), and commits outcomes, bills, bill lines, the new stock and the
-bill counter under its batch id. The union of all committed outcomes equals
-posting the whole table at once.
+runs the batch posting job on its requests, with the stock and the last bill id
+that earlier ones left (or the given tables for the first), and commits
+outcomes, bills, bill lines, the batches it drew from and the bill counter under
+its batch id. The whole stock is written by every SNAPSHOT_EVERY-th micro-batch
+only; others read that snapshot and the changes since. The union of all
+committed outcomes equals posting the whole table at once.
 """
 
 from __future__ import annotations
@@ -21,10 +22,27 @@ from dispensary.sources.snapshots import materialize, new_run_folder
 from dispensary.sources.tables import Tables, conform_stock
 from dispensary.streaming import epochs
 
+#: Micro-batches between two snapshots of the whole stock.
+SNAPSHOT_EVERY = 20
 _OUTCOMES = ("request_seq bigint, outcome string, bill_id string, stock_id string, quantity int, "
              "available int, amount decimal(18,2)")
 
 
+def stock_before(spark: SparkSession, base: str, epoch: int) -> DataFrame:
+    """The stock that the micro-batches before ``epoch`` left: the last snapshot with the changes since."""
+    snapshot = (epoch - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    folders = [epochs.committed_batch(spark, base, earlier) for earlier in range(snapshot, epoch)]
+    if None in folders:
+        raise RuntimeError(f"batch {snapshot + folders.index(None)} under {base} was never committed")
+    stock = spark.read.schema(RAW_SCHEMAS["stock_batch"]).parquet(f"{folders[0]}/stock_batch")
+    since = [f"{folder}/stock_changes" for folder in folders[1:]]
+    if not since:
+        return stock
+    # quantities only fall, so the lowest is the last
+    left = spark.read.schema("stock_id string, quantity int").parquet(*since).groupBy("stock_id").agg(F.min("quantity").alias("_left"))
+    return stock.join(left, "stock_id", "left").withColumn("quantity", F.coalesce("_left", "quantity")).select(stock.columns)
+
+
 def _post_batch(requests: DataFrame, epoch: int, root: str, base: str) -> None:
     spark = requests.sparkSession
     target = epochs.begin(spark, base, epoch)
@@ -36,7 +54,7 @@ def _post_batch(requests: DataFrame, epoch: int, root: str, base: str) -> None:
         stock_raw = t.raw("stock_batch")
         last_bill = t.bill.select("bill_id")
     else:
-        stock_raw = spark.read.schema(RAW_SCHEMAS["stock_batch"]).parquet(f"{before}/stock_batch")
+        stock_raw = stock_before(spark, base, epoch)
         last_bill = spark.read.parquet(f"{before}/last_bill")
     posted = sales.post_sales(
         requests, t.employee, conform_stock(stock_raw), stock_raw, last_bill,
@@ -45,7 +63,11 @@ def _post_batch(requests: DataFrame, epoch: int, root: str, base: str) -> None:
     sales.sale_outcomes(posted.outcomes).write.parquet(f"{target}/outcomes")
     posted.bills.write.parquet(f"{target}/bill")
     posted.bill_lines.write.parquet(f"{target}/bill_line")
-    posted.stock.write.parquet(f"{target}/stock_batch")
+    if epoch % SNAPSHOT_EVERY == 0:
+        posted.stock.write.parquet(f"{target}/stock_batch")
+    else:
+        drawn = posted.outcomes.filter(F.col("outcome") == "ok").select("stock_id").distinct()
+        posted.stock.join(drawn, "stock_id", "left_semi").select("stock_id", "quantity").write.parquet(f"{target}/stock_changes")
     counter = last_bill.select(F.col("bill_id")).unionByName(posted.bills.select("bill_id"))
     max_id_number(counter, "bill_id", 4).select(format_id("BILL", "base").alias("bill_id")).write.parquet(
         f"{target}/last_bill")
@@ -75,7 +97,7 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_stock(spark: SparkSession, folder: str) -> DataFrame | None:
     last = epochs.latest(spark, f"{folder}/batches")
-    return None if last is None else spark.read.parquet(f"{last}/stock_batch")
+    return None if last is None else stock_before(spark, f"{folder}/batches", last[0] + 1)
 
 
 def stream_sale_posting(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
