@@ -38,17 +38,21 @@ def orphan_references(bill: DataFrame, bill_line: DataFrame, purchase: DataFrame
     """One row per reference check, comparing ids exactly; repeated rows count once.
 
     Each fact table is de-duplicated once and all of its checks share that pass.
+    Lines are brought together by bill or purchase, which serves both their
+    de-duplication and the join to it, as copies are verbatim.
     """
+    lines = bill_line.select("bill_detail_id", "bill_id", "medicine_id").repartition("bill_id").distinct()
+    purchase_lines = purchase_line.select("purchase_detail_id", "purchase_id", "medicine_id", "admin_id").repartition("purchase_id").distinct()
     bills = once(bill, "bill_id")
     buys = once(purchase, "purchase_id")
     parts = [
         _checks_on(bills, [("bill.emp_id", "emp_id", employee)]),
-        _checks_on(once(bill_line, "bill_detail_id"), [
+        _checks_on(lines, [
             ("bill_line.bill_id", "bill_id", bills.select("bill_id")),
             ("bill_line.medicine_id", "medicine_id", medicine),
         ]),
         _checks_on(buys, [("purchase.vendor_id", "vendor_id", vendor)]),
-        _checks_on(once(purchase_line, "purchase_detail_id"), [
+        _checks_on(purchase_lines, [
             ("purchase_line.purchase_id", "purchase_id", buys.select("purchase_id")),
             ("purchase_line.medicine_id", "medicine_id", medicine),
             ("purchase_line.admin_id", "admin_id", admin),

@@ -53,8 +53,10 @@ def daily_history(bill: DataFrame, purchase: DataFrame) -> DataFrame:
     buys = once(purchase, "purchase_id").groupBy(F.col("purchase_date").alias("day")).agg(
         F.sum("total_amount").alias("_p"), F.count(F.lit(1)).alias("_m")
     )
-    days = sales.select("day").unionByName(buys.select("day"))
-    spine = days.agg(F.min("day").alias("a"), F.max("day").alias("b")).filter(F.col("a").isNotNull()).select(
+    # repeated rows do not move the first or last day
+    days = bill.agg(F.min(F.to_date("bill_date")).alias("a"), F.max(F.to_date("bill_date")).alias("b")).unionByName(
+        purchase.agg(F.min("purchase_date").alias("a"), F.max("purchase_date").alias("b")))
+    spine = days.agg(F.min("a").alias("a"), F.max("b").alias("b")).filter(F.col("a").isNotNull()).select(
         F.explode(F.sequence("a", "b", F.expr("interval 1 day"))).alias("day")
     )
     return spine.join(sales, "day", "left").join(buys, "day", "left").select(

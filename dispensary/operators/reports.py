@@ -233,9 +233,19 @@ def recent_bills(bill: DataFrame, month: str, k: int = 8) -> DataFrame:
     )
 
 
+def newest_hours(bill: DataFrame, k: int) -> DataFrame:
+    """The bills of the ``k`` newest hours that have any, and so at least the ``k`` newest bills.
+
+    Hours are few and combine map-side, so older bills are never shuffled.
+    """
+    hours = bill.select(F.date_trunc("hour", "bill_date").cast("timestamp_ntz").alias("hour")).distinct()
+    since = hours.orderBy(F.col("hour").desc()).limit(k).agg(F.min("hour").alias("since"))
+    return bill.filter(F.col("bill_date") >= since.scalar())
+
+
 def recent_transactions(bill: DataFrame, employee: DataFrame, k: int = 8) -> DataFrame:
     """Newest bills over all time with the employee's username, '-' when unknown."""
-    ranked = top_k(once(bill, "bill_id"), [F.col("bill_date").desc(), F.col("bill_id")], k)
+    ranked = top_k(once(newest_hours(bill, k), "bill_id"), [F.col("bill_date").desc(), F.col("bill_id")], k)
     names = employee.select("emp_id", F.col("username").alias("employee_name"))
     return ranked.join(names, "emp_id", "left").select(
         "position", "bill_id", "bill_date", "customer_name", "total_amount",
