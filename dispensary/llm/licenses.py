@@ -1,13 +1,16 @@
 """Licences that texts state, recognised sentence by sentence.
 
 Normalised sentences that occur in licences and licence notices have
-identifiers. A document becomes the sequence of the identifiers it holds, and
-each licence has ordered rules: sequences of identifiers that state it.
+identifiers. A document becomes the sequence of its sentences' identifiers, and
+each licence has ordered rules: sequences of identifiers that state it. A
+sentence without an identifier between those of a rule breaks it, as it may
+change the terms.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +42,15 @@ SENTENCES = {
     "gpl-terms-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
                    "Software Foundation;",
     "gpl-version-2": "either version 2 of the License, or (at your option) any later version.",
+    "gpl-lesser-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                       "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                       "any later version.",
+    "gpl-lesser-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                        "the Free Software Foundation;",
+    "gpl-version-2.1": "either version 2.1 of the License, or (at your option) any later version.",
+    "gpl-affero-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                       "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                       "any later version.",
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "public-domain": "This is free and unencumbered software released into the public domain.",
 }
@@ -51,6 +63,9 @@ RULES = {
     "Apache-2.0": [["apache-use", "apache-comply"]],
     "GPL-3.0": [["gpl-free"]],
     "GPL-2.0": [["gpl-free-2", "gpl-terms-2", "gpl-version-2"]],
+    "LGPL-3.0": [["gpl-lesser-free"]],
+    "LGPL-2.1": [["gpl-free-2", "gpl-lesser-terms", "gpl-version-2.1"]],
+    "AGPL-3.0": [["gpl-affero-free"]],
     "MPL-2.0": [["mpl-subject"]],
     "Unlicense": [["public-domain"]],
 }
@@ -63,6 +78,7 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
@@ -76,9 +92,18 @@ CREATIVE_COMMONS = {
 #: How a notice opens, in normalised words; every opening becomes "under".
 OPENING = (r"^(?:this \w+ is )?(?:licensed|released|distributed|available|published) under "
            r"(?:the terms of )?(?:the |a )?")
-#: Where a sentence ends: after its mark except in "v. 2.0", after a colon that ends a line, and at a line without
-#: words, which may hold comment marks. Marks before the next word go with the end.
-SENTENCE_END = (r"(?:(?<=[.!?;])(?<!\b[vV]\.)\s|(?<=:)[ \t\r]*\n|\n[^\p{L}\p{N}]*\n)[^\p{L}\p{N}]*")
+#: Licence sentences that name their holder or subject: how they begin, the words up to the name's end, and those of SENTENCES.
+NAMING = [
+    ("neither the name", "^neither the names? of .+? nor the names of .*?contributors", "neither the name of the copyright holder nor the names of its contributors"),
+    ("this software is provided by", "^this software is provided by .+? as is and", "this software is provided by the copyright holders and contributors as is and"),
+    ("this ", r"^this \w+ is free software", "this program is free software"),
+]
+UNKNOWN = "?"
+#: A holder's name goes on here, as in "the name of Example Inc. nor the names" or "the name of A. Writer nor the names".
+NAME_GOES_ON = r"(?:(?!(?i:neither))[^!?;]){0,120}\b(?i:nor)[^\p{L}]+(?i:the[^\p{L}]+names)"
+#: Where a sentence ends: after its mark except in "v. 2.0" and holders' names, after a colon that ends a line, and at a
+#: line without words, which may hold comment marks. Marks before the next word go with the end.
+SENTENCE_END = (r"(?:(?<=[.!?;])(?<!\b[vV]\.)\s(?!" + NAME_GOES_ON + r")|(?<=:)[ \t\r]*\n|\n[^\p{L}\p{N}]*\n)[^\p{L}\p{N}]*")
 
 
 def normalised(sentence: str) -> str:
@@ -101,12 +126,32 @@ def known_sentences() -> dict[str, str]:
     return known
 
 
-def sentences(text: Column) -> Column:
-    """A text's normalised sentences in order; one of several lines is followed by its lines."""
-    parts = F.transform(F.split(text, SENTENCE_END), lambda s: F.when(
-        F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s)))
-    return F.transform(F.flatten(parts), lambda s: F.regexp_replace(
-        F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")), OPENING, "under "))
+def given(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)`` with the value computed once, however often it occurs."""
+    return F.element_at(F.transform(F.array(value), make), 1)
+
+
+def identified(text: Column) -> Column:
+    """Identifiers of a text's sentences in order; of an unknown one of several lines, those of its lines."""
+    known = known_sentences()
+    identifiers = F.create_map(*[F.lit(x) for x in chain.from_iterable(known.items())])
+
+    def named(words: Column) -> Column:
+        out = words
+        for begin, pattern, usual in reversed(NAMING):
+            out = F.when(F.startswith(words, F.lit(begin)), F.regexp_replace(words, pattern, usual)).otherwise(out)
+        return out
+
+    # the set test is one hash lookup; only what passes it is looked up in the map
+    def identify(sentence: Column) -> Column:
+        words = F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), OPENING, "under ")
+        return given(words, lambda w: given(named(w), lambda s: F.when(s.isin(list(known)), identifiers[s]).when(
+            s.rlike(r"\p{L}"), UNKNOWN).otherwise("")))
+
+    def part(sentence: Column) -> Column:
+        return given(identify(sentence), lambda found: F.when(
+            (found == UNKNOWN) & F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), identify)).otherwise(F.array(found)))
+    return F.filter(F.flatten(F.transform(F.split(text, SENTENCE_END), part)), lambda i: i != "")
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -117,16 +162,13 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     row is judged on its own, without a shuffle. Null texts state nothing; a
     column of ``docs`` with the name of a new one is replaced.
     """
-    known = known_sentences()
-    notices = sorted(set(known.values()) - set(SENTENCES))
-    identifiers = F.create_map(*[F.lit(x) for x in chain.from_iterable(known.items())])
-    # the set test is one hash lookup; only what passes it is looked up in the map
-    found = F.transform(F.filter(sentences(F.coalesce("text", F.lit(""))), lambda s: s.isin(list(known))), lambda s: identifiers[s])
+    notices = sorted(set(known_sentences().values()) - set(SENTENCES))
+    found = identified(F.coalesce("text", F.lit("")))
     sequence = F.concat(F.lit(" "), F.array_join("__found", " "), F.lit(" "))
     stated = [(name, rule) for name, rules in RULES.items() for rule in rules] + [(name, [name]) for name in notices]
     matches = F.array(*[F.when(F.contains("__sequence", F.lit(f" {' '.join(rule)} ")), F.lit(name)) for name, rule in stated])
     kept = [c for c in docs.columns if c.lower() not in ("text", "licenses", "n_sentences")]
     return (docs.select(*[F.col(f"`{c}`") for c in kept], found.alias("__found"))
-            .select(*[F.col(f"`{c}`") for c in kept], sequence.alias("__sequence"), F.size("__found").cast("long").alias("n_sentences"))
+            .select(*[F.col(f"`{c}`") for c in kept], sequence.alias("__sequence"), F.size(F.filter("__found", lambda i: i != UNKNOWN)).cast("long").alias("n_sentences"))
             .select(*[F.col(f"`{c}`") for c in kept], F.when(F.col("n_sentences") == 0, "").otherwise(
                 F.array_join(F.array_sort(F.array_distinct(F.array_compact(matches))), ",")).alias("licenses"), "n_sentences"))

@@ -45,3 +45,18 @@ def test_usual_file_headers(spark):
     found = find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
     wrong = [(cases[r.doc_id], r.licenses) for r in found if r.licenses != cases[r.doc_id][1]]
     assert not wrong, wrong[:3]
+
+
+def test_named_holders_and_further_clauses(spark):
+    bsd = {k: SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-warranty")}
+    held = bsd | {"bsd-names": bsd["bsd-names"].replace("the copyright holder", "Example Inc."),
+                  "bsd-warranty": bsd["bsd-warranty"].replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "THE REGENTS AND CONTRIBUTORS")}
+    several = held | {"bsd-names": "3. " + held["bsd-names"].replace("Neither the name of", "Neither the names of A. Writer and")}
+    advertising = {k: v for k, v in bsd.items() if k != "bsd-names"}
+    advertising["bsd-binary"] += "\n\n3. All advertising materials must name the authors."
+    library = " ".join(SENTENCES[k] for k in ("gpl-free-2", "gpl-lesser-terms", "gpl-version-2.1")).replace("This program", "This library")
+    cases = [(held, "BSD-3-Clause"), (several, "BSD-3-Clause"), (advertising, ""), ({"": library}, "LGPL-2.1"),
+             ({"": SENTENCES["gpl-affero-free"].replace("This program", "This file")}, "AGPL-3.0")]
+    texts = [(i, "\n\n".join("\n".join(f"# {line}" for line in textwrap.wrap(p, 66)) for p in text.values())) for i, (text, _) in enumerate(cases)]
+    found = find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [r.licenses for r in found] == [licence for _, licence in cases]
