@@ -287,6 +287,8 @@ def labelled_page(draw: random.Random) -> str:
             aside, aside, aside])()
     title = block("h1", words(1, 12), 1)
     article = draw.choice([title, title, prose(1, 3)]) + "".join(piece() for _ in range(draw.randrange(0, 7)))
+    if draw.random() < 0.2:  # a notice of a few words among adverts and forms
+        article = draw.choice(["", title]) + block("p", words(1, 4), 1) + "".join(aside() for _ in range(draw.randrange(1, 4)))
     if draw.random() < 0.2:
         article += comments()
     main = block(draw.choice(["article", "article", "main", "section", "div"]), article, 1, "article", "content", "post", "main", "story", "entry")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.llm.common import map_texts
-from dispensary.llm.tagger import KINDS, STRIDE, WINDOW, Tagger, symbols, trained_tagger
+from dispensary.llm.tagger import KINDS, LABELS, STRIDE, WINDOW, Tagger, symbols, trained_tagger
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -19,9 +19,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Windows the tagger reads at once.
-WINDOWS = 2048
-SPACE = 32
+#: What a tagged span must hold, for all kinds but addresses.
+FORMS = (None, re.compile(r"[0-9]+(?:\.[0-9]+){3}"), re.compile(r"[0-9](?:[ -]?[0-9]){11,18}"), re.compile(r"[+(]?[0-9](?:[ ().-]{0,3}[0-9]){8,14}"))
+#: Windows the tagger reads at once, and characters whose labels are decided at once.
+WINDOWS, DECIDED = 2048, 300_000
+SPACE, DIGITS = 32, frozenset("0123456789")
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -60,20 +62,52 @@ def written_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def plausible(kind: int, piece: str) -> bool:
-    """Whether tagged text holds what its kind cannot do without."""
-    digits = sum(c in "0123456789" for c in piece)
-    return (("@" in piece and "." in piece, piece.count(".") == 3 and digits >= 4, 12 <= digits <= 19, 7 <= digits <= 15)[kind]
-            and len(piece) <= STRIDE)
+def whole_span(text: str, start: int, kind: int, end: int) -> Span | None:
+    """What a tagged stretch stands for: an address with all its letters, or a number with all its digits; None if it holds neither."""
+    if kind == 0:
+        at = text.find("@", start, end)
+        if at < 0:
+            return None
+        first = last = at - (text[at - 1:at] == " ")
+        while first > 0 and LOCAL_PART.match(text[first - 1]):
+            first -= 1
+        domain = DOMAIN.match(text, at + 1 + (text[at + 1:at + 2] == " "))
+        return (first, kind, domain.end()) if domain and first < last else None
+    while start > 0 and text[start - 1] in DIGITS:
+        start -= 1
+    while end < len(text) and text[end] in DIGITS:
+        end += 1
+    found = FORMS[kind].search(text, start, end)
+    return (found.start(), kind, found.end()) if found and (found.end() == end or text[found.end()] not in DIGITS) else None
+
+
+def decided(scores: np.ndarray, stretches: np.ndarray, tagger: Tagger) -> np.ndarray:
+    """Labels of all characters; each stretch (start, end) is decided as one, and what lies between them is no personal data."""
+    labels = np.zeros(len(scores), np.uint8)
+    sizes = stretches[:, 1] - stretches[:, 0]
+    order, first = np.argsort(sizes, kind="stable"), 0
+    while first < len(order):
+        # stretches of similar length, filled up with characters that can only be plain
+        cells = np.arange(1, len(order) - first + 1) * sizes[order[first:]]
+        own = order[first:first + max(1, int(np.searchsorted(cells, DECIDED, "right")))]
+        first += len(own)
+        padded = np.full((sizes[own[-1]], len(own), LABELS), -1e6, np.float32)
+        padded[:, :, 0] = 0
+        for i, (a, b) in enumerate(stretches[own]):
+            padded[:b - a, i] = scores[a:b]
+        found = tagger.best_labels(padded)
+        for i, (a, b) in enumerate(stretches[own]):
+            labels[a:b] = found[:b - a, i]
+    return labels
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans the tagger finds in whole texts.
 
-    Overlapping windows cover every text. Each window is decoded on its own
-    and decides its middle; the middles join into one labelling of the whole
-    text, and spans are read from that. A window without a digit or an @ can
-    hold none of the kinds, so it is not decoded.
+    Overlapping windows score the labels of every character near a digit or an
+    @, without which there is none of the kinds. Their scores are then joined,
+    and each stretch of neighbouring windows is decided as one, so that spans
+    may cross any number of windows.
     """
     edge = (WINDOW - STRIDE) // 2
     sizes = [-(-len(t) // STRIDE) * STRIDE for t in texts]
@@ -83,23 +117,25 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         codes[begin + edge:begin + edge + len(text)] = symbols(text)
     starts = np.concatenate([np.arange(b, b + s, STRIDE) for b, s in zip(begins, sizes)]) if texts else np.zeros(0, np.int64)
     marks = np.r_[0, np.cumsum(((codes >= 48) & (codes <= 57)) | (codes == 64))]
-    starts = starts[marks[starts + WINDOW] > marks[starts]].astype(np.int64)
-    labels = np.zeros(len(codes), np.uint8)
+    # a window beside one with a mark may hold the rest of a span
+    reach = np.minimum(starts + WINDOW + STRIDE, len(codes))
+    starts = starts[marks[reach] > marks[np.maximum(starts - STRIDE, 0)]].astype(np.int64)
+    scores = np.zeros((len(codes), LABELS), np.float32)
     for i in range(0, len(starts), WINDOWS):
         own = starts[i:i + WINDOWS]
-        decoded = tagger.decode(codes[own + np.arange(WINDOW)[:, None]])
-        labels[(own + np.arange(edge, edge + STRIDE)[:, None])] = decoded[edge:edge + STRIDE]
+        scores[own + np.arange(edge, edge + STRIDE)[:, None]] = tagger.emissions(codes[own + np.arange(WINDOW)[:, None]])[edge:edge + STRIDE]
+    breaks = np.flatnonzero(np.diff(starts, prepend=-WINDOW) != STRIDE)
+    last = np.r_[breaks[1:], len(starts)][:len(breaks)] - 1
+    labels = decided(scores, np.stack([starts[breaks], starts[last] + STRIDE], 1) + edge, tagger)
     changes = np.flatnonzero(np.diff(labels)) + 1
     found: list[list[Span]] = [[] for _ in texts]
     for a, b in zip(changes, np.r_[changes[1:], len(labels)]):
         if labels[a]:
             k = int(np.searchsorted(begins, a, "right")) - 1
-            first = int(a - begins[k] - edge)
-            piece = texts[k][first:int(b - begins[k] - edge)]
-            start = first + len(piece) - len(piece.lstrip(" \n,.:;"))
-            piece = piece.strip(" \n,.:;")
-            if plausible(int(labels[a]) - 1, piece):
-                found[k].append((start, int(labels[a]) - 1, start + len(piece)))
+            offset, size = int(begins[k]) + edge, len(texts[k])
+            span = whole_span(texts[k], min(int(a) - offset, size), int(labels[a]) - 1, min(int(b) - offset, size))
+            if span and (not found[k] or span[0] >= found[k][-1][2]):
+                found[k].append(span)
     return found
 
 

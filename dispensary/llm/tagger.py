@@ -12,7 +12,7 @@ LABELS = 1 + len(KINDS)
 #: ASCII characters stand for themselves; every other letter is one symbol.
 SYMBOLS = 130
 HIDDEN = 12
-#: A window's middle half is decided by that window; its edges only lend context.
+#: A window scores the labels of its middle half; its edges only lend context.
 WINDOW, STRIDE = 96, 48
 
 
@@ -57,15 +57,15 @@ class Tagger:
             keep["both"] = both
         return both @ self.weights["V"] + self.weights["v"]
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The likeliest label sequence of every window (time, window)."""
-        scores, T = self.emissions(codes), self.weights["T"]
+    def best_labels(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest label sequences for the label scores of several stretches (time, stretch, label)."""
+        T = self.weights["T"]
         best, back = scores[0], np.empty(scores.shape, np.uint8)
         for t in range(1, len(scores)):
             paths = best[:, :, None] + T
             back[t] = paths.argmax(1)
             best = paths.max(1) + scores[t]
-        labels = np.empty(codes.shape, np.uint8)
+        labels = np.empty(scores.shape[:2], np.uint8)
         labels[-1] = best.argmax(1)
         for t in range(len(scores) - 1, 0, -1):
             labels[t - 1] = np.take_along_axis(back[t], labels[t][:, None].astype(np.int64), 1)[:, 0]

@@ -53,6 +53,8 @@ def test_pages(spark):
         "<article><h1>Title</h1><p>A sentence of some length<script>var a = '<p>no</p>'</script> that goes on for a while.</p><div class='ad'>buy</div>"
         "<p>And another one that ends it.</p><form>mail <input></form></article>":
             "Title\nA sentence of some length that goes on for a while.\nAnd another one that ends it.",
+        "<article><p>Yes.</p><div class=ad>buy</div><form>mail <input></form></article>": "Yes.",
+        "<article><h1>T</h1><p>a<script>var a = '<p>no</p>'</script> b</p><div class='ad'>buy</div><p>c</p><form>mail <input></form></article>": "T\na b\nc",
         "no markup": "no markup", "": "", "<<<>&#xD800;": None, "<article>" + "<p>long text</p>" * 20_000: "\n".join(["long text"] * 20_000),
         "<div>" * 5000 + "deep": None,
     }

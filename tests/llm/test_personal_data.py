@@ -3,7 +3,8 @@
 import random
 import re
 
-from dispensary.llm.personal_data import find_personal_data, written_spans
+from dispensary.llm.personal_data import find_personal_data, redact_documents, tagged_spans, written_spans
+from dispensary.llm.tagger import trained_tagger
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -49,3 +50,35 @@ def test_null_empty_long_and_repeated_texts(spark):
     assert found[1].spans == found[2].spans == "" and found[1].n_email == 0
     assert found[3].n_email == 1 and "email:200000:200016" in found[3].spans
     assert find_personal_data(docs).count() == 4 and find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_tagger_on_held_out_text():
+    """Recall and bounds of made-up personal data in forms that no written pattern matches, among look-alikes."""
+    draw = random.Random(77)
+    digits = lambda n: "".join(draw.choices("123456789", k=n))
+    word = lambda: "".join(draw.choices("aeiourntlsdmk", k=draw.randrange(2, 9)))
+    texts, spans = [], []
+    for _ in range(400):
+        text, own = "", []
+        for _ in range(draw.randrange(4)):
+            # look-alikes stand apart, as several short numbers in a row do look like a telephone number
+            text += " ".join(word() + " " + draw.choice([word(), digits(3), f"{digits(1)}.{digits(1)}.{digits(1)}", f"20{digits(2)}-{digits(2)}-{digits(2)}"])
+                             for _ in range(draw.randrange(4, 30))) + " "
+            kind, value = draw.choice([(0, f"{word()}.{word()} @ {word()}.{word()}.com"), (3, f"({digits(3)}) {digits(3)}-{digits(4)}")])
+            own.append((len(text), kind, len(text) + len(value)))
+            text += value + " "
+        texts.append(text + word())
+        spans.append(own)
+    found = tagged_spans(texts, trained_tagger())
+    hits = sum(s in f for own, f in zip(spans, found) for s in own)
+    extra = sum(s not in own for own, f in zip(spans, found) for s in f)
+    total = sum(map(len, spans))
+    assert hits > 0.9 * total and extra < 0.05 * total, (hits, extra, total)
+
+
+def test_long_addresses_are_redacted_whole(spark):
+    """An address of over 70 characters with spaces around its @, which crosses windows at every offset."""
+    address = "annabel.smith-with.a-rather-long.name @ mail.department.of.lost.things.example.com"
+    texts = ["word " * (i // 5) + "x" * (i % 5) + f" mail {address} now" for i in range(0, 100, 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in redact_documents(docs).orderBy("doc_id").collect()] == [t.replace(address, "<email>") for t in texts]
