@@ -16,11 +16,11 @@ import datetime as dt
 import inspect
 import sys
 
-from dispensary.plans import inventory, loading, master_data, purchasing, replay, report_run, reports, sales
+from dispensary.plans import inventory, ledger, loading, master_data, planning, purchasing, replay, report_run, reports, sales
 from dispensary.session import build_session
 from dispensary.streaming import daily_sales, purchase_posting, sale_posting
 
-_MODULES = (reports, inventory, sales, purchasing, master_data, loading, replay, report_run,
+_MODULES = (reports, inventory, ledger, planning, sales, purchasing, master_data, loading, replay, report_run,
             daily_sales, sale_posting, purchase_posting)
 
 
