@@ -69,13 +69,19 @@ def _grams(text: Column, lengths=(1, 2, 3)) -> Column:
     return out
 
 
-def gram_index(medicine: DataFrame) -> DataFrame:
-    """(gram, medicine_id) for every distinct lower-cased 1- to 3-gram of each name and id."""
-    return medicine.select(
-        "medicine_id",
+def gram_index(medicine: DataFrame, *columns: str) -> DataFrame:
+    """(gram, medicine_id, ``columns``) for every distinct lower-cased 1- to 3-gram of each name and id.
+
+    A medicine has some 70 grams, so the index is far larger than the size of
+    the catalog's files suggests: all tasks share in cutting it, and joins sort
+    and merge it and never broadcast it.
+    """
+    tasks = medicine.sparkSession.sparkContext.defaultParallelism
+    return medicine.select("medicine_id", "medicine_name", *columns).repartition(tasks, "medicine_id").select(
+        "medicine_id", *columns,
         F.explode(F.array_distinct(F.concat(_grams(F.lower("medicine_name")), _grams(F.lower("medicine_id")))))
         .alias("gram"),
-    )
+    ).hint("merge")
 
 
 def _probe_gram(terms: DataFrame, key: str, index: DataFrame, literal: Column) -> DataFrame:
@@ -135,16 +141,16 @@ def inventory_search(terms: DataFrame, medicine: DataFrame, stock: DataFrame) ->
     runs = F.filter(F.split(F.col("_l"), "[%_]"), lambda r: F.length(r) > 0)
     longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
     t = t.withColumn("_lit", longest)
-    qty = stock.groupBy("medicine_id").agg(F.sum("quantity").alias("_q"))
+    qty = stock.groupBy("medicine_id").agg(F.sum("quantity").alias("_q")).hint("merge")
     meds = medicine.select(
         "medicine_id", F.lower("medicine_name").alias("_lname"), F.lower("medicine_id").alias("_lid")
-    ).join(qty, "medicine_id", "left")
+    ).join(qty, "medicine_id", "left").hint("merge")
 
     index = gram_index(medicine)
     # a term of at most three characters without wildcards is itself a gram: answer it from
     # one aggregate row per gram instead of expanding it against every medicine holding it
     plain_short = (F.col("_l") == F.col("_lit")) & (F.length("_lit") <= GRAM)
-    per_gram = index.join(meds.select("medicine_id", "_q"), "medicine_id").groupBy("gram").agg(
+    per_gram = gram_index(medicine.join(qty, "medicine_id", "left"), "_q").groupBy("gram").agg(
         F.count(F.lit(1)).alias("match_count"), F.sum(F.coalesce("_q", F.lit(0))).alias("total_quantity"))
     by_gram = t.filter(plain_short).join(per_gram, F.col("_lit") == F.col("gram")).select(
         "term", "match_count", "total_quantity")
