@@ -107,7 +107,7 @@ def search_medicines(terms: DataFrame, medicine: DataFrame, k: int = 20, empty_k
     keys = t.select("_t").distinct()
     index = gram_index(medicine)
     probes = _probe_gram(keys.filter(F.col("_t") != ""), "_t", index, F.col("_t"))
-    named = medicine.select("medicine_id", "medicine_name", F.lower("medicine_name").alias("_lname"))
+    named = medicine.select("medicine_id", "medicine_name", F.lower("medicine_name").alias("_lname")).hint("merge")
     cand = probes.join(index, "gram").join(named, "medicine_id").filter(
         F.col("_lname").contains(F.col("_t")) | F.lower("medicine_id").contains(F.col("_t"))
     )
