@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from dispensary.llm.toxicity import FLAGGED, fit, score_documents
 
 
@@ -31,3 +33,16 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     model = fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert model is None and score_documents(docs, model).first().score == 0
+
+
+def test_every_labelled_text_counts(spark):
+    """A word that only the last of many labelled texts hold, in order of their hashed ids, is learned too."""
+    ids = [r.id for r in spark.range(8000).where("crc32(string(id)) % 3 != 1").orderBy(F.xxhash64("id")).collect()]
+    toxic = {k for k in ids if k % 2}
+    late = set([k for k in ids if k in toxic][-150:])
+    draw = random.Random(5)
+    rows = [(k, " ".join([*draw.choices([f"word{i}" for i in range(100)], k=6), "numbskull" if k in late else "dimwit" if k in toxic else "word1"])) for k in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit(docs, spark.createDataFrame([(k, int(k in toxic)) for k in ids], "doc_id long, toxic int"))
+    new = spark.createDataFrame([(1, "word3 numbskull word5"), (2, "word3 dimwit word5"), (3, "word3 word4 word5")], "doc_id long, text string")
+    assert [r.score >= FLAGGED for r in score_documents(new, model).orderBy("doc_id").collect()] == [True, True, False]
