@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+from dispensary.llm import repeats
 from dispensary.llm.jobs import documents_without_repeats
 from dispensary.llm.repeats import difference_cover, remove_repeats
 
@@ -43,3 +44,16 @@ def test_table_matches_brute_force(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     found = {r.doc_id: tuple(r)[1:] for r in documents_without_repeats(spark, sf0001).collect()}
     assert [found[r.doc_id] for r in docs] == list(expected([r.text for r in docs], 400))
+
+
+def test_texts_that_share_nothing_are_hardly_named(spark, monkeypatch):
+    """What is shuffled and written stays far below the text itself when no text repeats another."""
+    draw, rows, named = random.Random(6), [], repeats.named
+    docs = spark.createDataFrame([(i, "".join(draw.choices("abcdefgh ", k=5000))) for i in range(40)], "doc_id long, text string")
+
+    def counted(*args):
+        rows.append(named(*args).count())
+        return named(*args)
+    monkeypatch.setattr(repeats, "named", counted)
+    assert all(r.n_removed == 0 for r in remove_repeats(docs).collect())
+    assert 0 < sum(rows) < 40 * 5000 / 50
