@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from dispensary.llm import toxicity
 from dispensary.llm.toxicity import FLAGGED, fit, score_documents
 
 
@@ -46,3 +47,16 @@ def test_every_labelled_text_counts(spark):
     model = fit(docs, spark.createDataFrame([(k, int(k in toxic)) for k in ids], "doc_id long, toxic int"))
     new = spark.createDataFrame([(1, "word3 numbskull word5"), (2, "word3 dimwit word5"), (3, "word3 word4 word5")], "doc_id long, text string")
     assert [r.score >= FLAGGED for r in score_documents(new, model).orderBy("doc_id").collect()] == [True, True, False]
+
+
+def test_texts_meet_their_labels_by_sorting(spark, monkeypatch):
+    """Few labels are joined like many, so what is shuffled grows with the texts and not faster."""
+    plans, write = [], toxicity.materialize
+
+    def noted(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path)
+    monkeypatch.setattr(toxicity, "materialize", noted)
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    assert fit(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int")) is None
+    assert "SortMergeJoin" in plans[0]
