@@ -51,9 +51,26 @@ def test_texts_that_share_nothing_are_hardly_named(spark, monkeypatch):
     draw, rows, named = random.Random(6), [], repeats.named
     docs = spark.createDataFrame([(i, "".join(draw.choices("abcdefgh ", k=5000))) for i in range(40)], "doc_id long, text string")
 
-    def counted(*args):
-        rows.append(named(*args).count())
-        return named(*args)
+    def counted(*args, **options):
+        rows.append(named(*args, **options).count())
+        return named(*args, **options)
     monkeypatch.setattr(repeats, "named", counted)
     assert all(r.n_removed == 0 for r in remove_repeats(docs).collect())
     assert 0 < sum(rows) < 40 * 5000 / 50
+
+
+def test_strings_around_one_anchor_travel_together(spark, monkeypatch):
+    """Strings left to compare are shuffled in few rows, not in one row each."""
+    draw, rows, named = random.Random(7), [], repeats.named
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    shared = text(700)
+    docs = [(i, text(1000) + (shared if i < 3 else "") + text(1000)) for i in range(20)]
+
+    def counted(*args, **options):
+        found = named(*args, **options)
+        rows.append(found.selectExpr("count(*)", "sum(last - first + 1)").first())
+        return found
+    monkeypatch.setattr(repeats, "named", counted)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(20)] == list(expected([t for _, t in docs], 400))
+    assert 0 < rows[-1][0] < rows[-1][1] / 10
