@@ -91,27 +91,26 @@ def _micros(ts: str) -> Column:
 
 
 def employees_at_sales(sale_posts: DataFrame, account_outcomes: DataFrame, employee: DataFrame) -> DataFrame:
-    """Per sale post: whether its employee account existed at the post's time.
+    """``sale_posts`` with ``known_then``: whether the employee account existed at the post's time.
 
     The last creation or removal of that employee id posted at or before the
     sale decides; without one, the original account list does. Only sales of
     employees with such posts are looked up, in chunks of an hour.
     """
-    order = _micros("ts") * 2
     events = (
         account_outcomes.filter((F.col("role") == "employee") & F.col("outcome").isin("created", "deleted"))
         .groupBy(F.col("account_id").alias("emp_id"), F.col("posted_at").alias("ts"))
         .agg(F.max_by(F.col("outcome") == "created", "change_seq").alias("_set"))
-        .select("emp_id", order.alias("_at"), "_set", F.lit(None).cast("bigint").alias("request_seq")))
-    sales_then = (
-        sale_posts.join(events.select("emp_id").distinct(), "emp_id", "left_semi").withColumn("ts", F.col("request_ts"))
-        .select("emp_id", (order + 1).alias("_at"), F.lit(None).cast("boolean").alias("_set"), "request_seq"))
-    decided = last_before(events.unionByName(sales_then), ["emp_id"], "_at", F.col("_set"), "_state", 2 * 3_600_000_000)
+        .select("emp_id", (_micros("ts") * 2).alias("_at"), "_set"))
     original = employee.select("emp_id", F.lit(True).alias("_orig")).distinct()
+    edited = events.select("emp_id", F.lit(True).alias("_edited")).distinct()
+    sales_then = sale_posts.join(original, "emp_id", "left").join(edited, "emp_id", "left")
+    looked_up = sales_then.filter("_edited").withColumn("_at", _micros("request_ts") * 2 + 1)
+    decided = last_before(looked_up.unionByName(events, allowMissingColumns=True), ["emp_id"], "_at", F.col("_set"), "_state",
+                          2 * 3_600_000_000).filter("_edited")
     return (
-        sale_posts.select("request_seq", "emp_id").join(original, "emp_id", "left")
-        .join(decided.filter(F.col("request_seq").isNotNull()).select("request_seq", "_state"), "request_seq", "left")
-        .select("request_seq", F.coalesce("_state", "_orig", F.lit(False)).alias("known_then"))
+        sales_then.filter("_edited IS NULL").unionByName(decided, allowMissingColumns=True)
+        .select(*sale_posts.columns, F.coalesce("_state", "_orig", F.lit(False)).alias("known_then"))
     )
 
 
@@ -138,7 +137,7 @@ def _play(events: DataFrame, numbers: DataFrame | None, medicine: DataFrame, sto
         numbers.filter(F.col("stock_if_new").isNotNull()).join(tops, "name", "left").select(
             F.col("stock_if_new").alias("stock_id"), named.alias("_home")))
     on_batch = F.col("event").isin("update", "delete")
-    routed = reuse(
+    routed = (
         events.filter(F.col("event") == "receipt").join(tops, "name", "left")
         .join(numbers.drop("name"), "event_id", "left")
         .select(*_EVENT, "medicine_if_new", "stock_if_new", named.alias("group"))
@@ -148,11 +147,10 @@ def _play(events: DataFrame, numbers: DataFrame | None, medicine: DataFrame, sto
         .unionByName(events.filter(~on_batch & (F.col("event") != "receipt")).join(homes, "medicine_id", "left")
                      .select(*_EVENT, by_medicine), allowMissingColumns=True))
 
-    involved = routed.select("group").distinct()
     medicines = medicine.filter(F.col("medicine_name").isNotNull()).join(homes, "medicine_id").select(
         "medicine_id", F.lower("medicine_name").alias("name"), F.col("medicine_name").alias("title"), "description",
-        F.col("_home").alias("group")).join(involved, "group", "left_semi")
-    batches = stock.join(involved, "group", "left_semi").select(
+        F.col("_home").alias("group"))
+    batches = stock.select(
         "group", "medicine_id", "stock_id", "batch_no", _days(parse_ymd("expiry_date")).alias("expiry"), "quantity",
         _cents(F.col("selling_price")).alias("price"), F.col("expiry_date").alias("written_expiry"))
     rank = F.when(F.col("event") == "sale", 2).when(F.col("event") == "receipt", 1).otherwise(0)
@@ -161,24 +159,19 @@ def _play(events: DataFrame, numbers: DataFrame | None, medicine: DataFrame, sto
         .unionByName(medicines.withColumn("kind", F.lit(0)), allowMissingColumns=True)
         .unionByName(batches.withColumn("kind", F.lit(1)), allowMissingColumns=True)
     )
+    # a number first, as rows with long names in common are slow to compare
     ordered = stream.repartition("group").sortWithinPartitions(
-        "group", "kind", "ts", "_rank", "seq", "line_no", "stock_id")
+        F.xxhash64("group"), "group", "kind", "ts", "_rank", "seq", "line_no", "stock_id")
     return ordered.mapInArrow(replay_pass.replay_partition, replay_pass.OUTPUT_SCHEMA)
 
 
-def _outcomes(events: DataFrame, played: DataFrame) -> DataFrame:
-    return events.drop("medicine_id", "stock_id", "title", "description", "written_expiry").join(
-        played.filter("state IS NULL").drop("state"), "event_id")
-
-
 def _numbers(played: DataFrame, books: Books) -> DataFrame:
     """Receipts that created a medicine or batch, with the ids these take in time order."""
     order = ["ts", "seq", "line_no"]
     medicines = assign_ids(played.filter("new_medicine").select("event_id", *order), order, books.last_number("P"), "P", "medicine_if_new")
     batches = assign_ids(played.filter("new_stock").select("event_id", *order), order, books.last_number("S"), "S", "stock_if_new")
     return reuse(
-        played.filter(F.col("new_medicine") | F.col("new_stock"))
-        .select("event_id", "name", "medicine_id", "stock_id", "new_medicine", "new_stock")
+        played.select("event_id", "name", "medicine_id", "stock_id", "new_medicine", "new_stock")
         .join(medicines.drop(*order), "event_id", "left").join(batches.drop(*order), "event_id", "left"))
 
 
@@ -186,7 +179,8 @@ def _play_all(events: DataFrame, books: Books) -> DataFrame:
     """Outcomes and closing states of all events, with new medicines and batches under their final ids."""
     numbers, creating = None, reuse(events.filter("event != 'sale'"))
     while True:
-        found = _numbers(reuse(_outcomes(creating, _play(creating, numbers, books.medicine, books.stock))), books)
+        played = _play(creating, numbers, books.medicine, books.stock)
+        found = _numbers(reuse(played.filter("new_medicine OR new_stock")), books)
         changed = (F.col("new_medicine") & (F.col("medicine_id") != F.col("medicine_if_new"))) | (
             F.col("new_stock") & (F.col("stock_id") != F.col("stock_if_new")))
         settled = found.filter(changed).isEmpty()
@@ -234,12 +228,11 @@ def _replay(first: dt.date, last: dt.date, sale_request: DataFrame, purchase_req
     checked = reuse(sales.validate_sale_requests(requests, ever.select("emp_id", F.lit("").alias("username"),
                                                                        F.lit("").alias("email"))))
     known = employees_at_sales(checked.filter(F.col("outcome") == "ok"), accounts, employee)
-    checked = reuse(checked.join(known, "request_seq", "left").withColumn(
-        "outcome", F.when((F.col("outcome") == "ok") & ~F.col("known_then"), F.lit("unknown_employee"))
-        .otherwise(F.col("outcome"))))
+    checked = reuse(known.withColumn("outcome", F.when(~F.col("known_then"), "unknown_employee").otherwise("ok")).drop("known_then")
+                    .unionByName(checked.filter(F.col("outcome") != "ok")))
     sale_events = _shaped(
         checked.filter(F.col("outcome") == "ok"), _EVENT,
-        event_id=F.format_string("sale:%d", "request_seq"), event=F.lit("sale"), ts="request_ts", seq="request_seq",
+        event_id=F.concat(F.lit("sale:"), "request_seq"), event=F.lit("sale"), ts="request_ts", seq="request_seq",
         medicine_id="medicine_id", day=_days(F.to_date("request_ts")), quantity="quantity_value")
 
     lines = reuse(purchasing.validate_purchase_lines(_posted_receipts(purchase_request, first, last)))
@@ -277,23 +270,23 @@ def _replay(first: dt.date, last: dt.date, sale_request: DataFrame, purchase_req
     events = reuse(sale_events.unionByName(receipt_events).unionByName(batch_edits).unionByName(medicine_edits))
     passed = _play_all(events, books)
     played = _shaped(
-        _outcomes(events, passed), _POST, event_id="event_id", ts="ts",
+        passed.filter("state IS NULL"), _POST, event_id="event_id", ts="ts",
         kind=F.when(F.col("event").isin("sale", "receipt"), F.col("event")).otherwise("edit"), seq="seq",
         line_no="line_no", outcome="outcome", medicine_id="medicine_id", stock_id="stock_id", quantity="quantity",
         available="available", new_medicine="new_medicine", new_stock="new_stock",
         amount=F.when(F.col("outcome") == "ok", money(F.col("quantity") * F.col("price_cents") / 100)))
     rejected_sales = _shaped(
-        checked.filter(F.col("outcome") != "ok"), _POST, event_id=F.format_string("sale:%d", "request_seq"),
+        checked.filter(F.col("outcome") != "ok"), _POST, event_id=F.concat(F.lit("sale:"), "request_seq"),
         ts="request_ts", kind=F.lit("sale"), seq="request_seq", outcome="outcome", medicine_id="medicine_id",
         quantity="quantity_value")
     rejected_lines = _shaped(
         lines.filter(F.col("outcome") != "accepted"), _POST, event_id=line_id, ts="posted_at", kind=F.lit("receipt"),
         seq="request_seq", line_no="line_no", outcome="outcome")
-    posts = reuse(played.unionByName(rejected_sales).unionByName(rejected_lines).unionByName(other_edits))
     # bills are numbered in the order the replay accepted them
-    numbered = assign_ids(posts.filter("kind = 'sale' AND outcome = 'ok'").select("event_id", "ts", "seq"), ["ts", "seq"],
-                          books.last_number("BILL"), "BILL", "bill_id")
-    posts = reuse(posts.join(numbered.select("event_id", "bill_id"), "event_id", "left"))
+    sold = (F.col("kind") == "sale") & (F.col("outcome") == "ok")
+    billed = assign_ids(played.filter(sold), ["ts", "seq"], books.last_number("BILL"), "BILL", "bill_id")
+    unbilled = played.filter(~sold).unionByName(rejected_sales).unionByName(rejected_lines).unionByName(other_edits)
+    posts = reuse(billed.unionByName(unbilled, allowMissingColumns=True))
     return _Played(posts, requests, lines, changes, vendors, accounts, passed.filter("state IS NOT NULL"))
 
 

@@ -13,7 +13,7 @@ medicine's written name and description, a batch's written expiry) ride along.
 Every post gets a row with its outcome. Every medicine and batch that a day's
 posts changed gets a row with its state at the end of that day.
 
-This module imports only the standard library and pyarrow and is shipped to
+This module imports only the standard library and pyarrow (which uses pandas) and is shipped to
 Python workers by value.
 """
 
@@ -23,22 +23,32 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-_FIELDS = {
-    "event_id": ("string", pa.string()), "outcome": ("string", pa.string()), "medicine_id": ("string", pa.string()),
-    "stock_id": ("string", pa.string()), "available": ("int", pa.int32()), "price_cents": ("bigint", pa.int64()),
-    "new_medicine": ("boolean", pa.bool_()), "new_stock": ("boolean", pa.bool_()),
-    # of closing states only
+# what a post's row keeps of the post, what the pass finds out, and what closing states have
+_KEPT = {
+    "event_id": ("string", pa.string()), "event": ("string", pa.string()), "ts": ("timestamp_ntz", pa.timestamp("us")),
+    "seq": ("bigint", pa.int64()), "line_no": ("int", pa.int32()), "name": ("string", pa.string()), "quantity": ("int", pa.int32()),
+}
+_FOUND = {
+    "outcome": ("string", pa.string()), "medicine_id": ("string", pa.string()), "stock_id": ("string", pa.string()),
+    "available": ("int", pa.int32()), "price_cents": ("bigint", pa.int64()), "new_medicine": ("boolean", pa.bool_()),
+    "new_stock": ("boolean", pa.bool_()),
+}
+_CLOSING = {
     "state": ("string", pa.string()), "closing_day": ("int", pa.int32()), "present": ("boolean", pa.bool_()),
     "closing_batch_no": ("string", pa.string()), "expiry_date": ("string", pa.string()),
     "closing_quantity": ("int", pa.int32()), "medicine_name": ("string", pa.string()), "closing_description": ("string", pa.string()),
 }
+_FIELDS = _KEPT | _FOUND | _CLOSING
 OUTPUT_SCHEMA = ", ".join(f"{name} {kind}" for name, (kind, _) in _FIELDS.items())
 _OUTPUT = pa.schema([(name, kind) for name, (_, kind) in _FIELDS.items()])
+# what receipts, edits, medicines and batches are read by
+_READ = ["kind", "event", "event_id", "medicine_id", "stock_id", "name", "batch_no", "day", "expiry", "quantity", "price", "title",
+         "description", "written_expiry", "medicine_if_new", "stock_if_new"]
 _MEDICINE, _NUMBER, _EXPIRY, _QUANTITY, _PRICE, _WRITTEN = range(6)
 
 
@@ -94,7 +104,7 @@ class Shelf:
         return None
 
     def apply(self, r: dict) -> tuple:
-        """Outcome, medicine, batch, quantity available, price, and whether medicine and batch are new."""
+        """A receipt's or edit's outcome, medicine, batch, quantity available, price, and whether medicine and batch are new."""
         event, medicine, stock = r["event"], r["medicine_id"], r["stock_id"]
         if event == "receipt":
             known = self.named[r["name"]]
@@ -133,55 +143,85 @@ class Shelf:
             if outcome == "deleted":
                 self.call(medicine, None)
             return outcome, medicine, None, None, None, False, False
-        stock = self.first_sellable(medicine, r["day"])
+        raise ValueError(f"unknown event {event}")
+
+    def sell(self, medicine: str, day: int, quantity: int) -> tuple:
+        """Draw on the medicine's first sellable batch; returns what ``apply`` does."""
+        stock = self.first_sellable(medicine, day)
         if stock is None:
             return "no_stock", medicine, None, None, None, False, False
         batch = self.batches[stock]
-        if r["quantity"] > batch[_QUANTITY]:
+        if quantity > batch[_QUANTITY]:
             return "insufficient_stock", medicine, stock, batch[_QUANTITY], None, False, False
-        batch[_QUANTITY] -= r["quantity"]
+        batch[_QUANTITY] -= quantity
         self.changed_batches[stock] = medicine
         return "ok", medicine, stock, None, batch[_PRICE], False, False
 
-
     def settle(self) -> None:
         """Forget what has changed so far."""
         self.changed_medicines, self.changed_batches = {}, {}
 
     def close(self, day: int) -> Iterator[tuple]:
-        """The day's closing state of all it changed, as output rows."""
+        """The day's closing state of all it changed: what ``_FOUND`` and ``_CLOSING`` name."""
         for medicine in self.changed_medicines:
             title, description = self.written[medicine] or (None, None)
-            yield (None, None, medicine, None, None, None, None, None, "medicine", day, medicine in self.names, None, None, None, title, description)
+            yield (None, medicine, None, None, None, None, None, "medicine", day, medicine in self.names, None, None, None, title, description)
         for stock, medicine in self.changed_batches.items():
             batch = self.batches.get(stock)
             number, quantity, price, written = (batch[i] for i in (_NUMBER, _QUANTITY, _PRICE, _WRITTEN)) if batch else [None] * 4
-            yield (None, None, medicine, stock, None, price, None, None, "batch", day, batch is not None, number, written, quantity, None, None)
+            yield (None, medicine, stock, None, price, None, None, "batch", day, batch is not None, number, written, quantity, None, None)
         self.settle()
 
 
+def _values(column: pa.Array) -> list:
+    """A column's Python values, NULL as None; ``to_pylist`` gives the same but takes many times as long."""
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
+def _batch(rows: list[tuple], names: list[str], kept: pa.RecordBatch | None = None) -> pa.RecordBatch:
+    """Output rows from tuples of the columns ``names`` and the columns that ``kept`` has; the others are NULL."""
+    values = dict(zip(names, zip(*rows)))
+    return pa.RecordBatch.from_arrays([
+        pa.array(values[f.name], f.type) if f.name in values
+        else pa.nulls(len(rows), f.type) if kept is None or f.name not in _KEPT
+        else kept.column(f.name).cast(f.type) for f in _OUTPUT], schema=_OUTPUT)
+
+
 def replay_partition(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     group, day, shelf = None, None, Shelf()
-    no_state = (None,) * 8
-    for frame in chain(frames, [None]):
-        rows = []
-        for r in frame.to_pylist() if frame is not None else [{"group": None, "kind": None}]:
-            if r["group"] != group or r["kind"] == 2 and r["day"] != day:
+    closing = [*_FOUND, *_CLOSING]
+    for frame in frames:
+        posts, states = [], []
+        # most posts are sales, which need few columns; only the other rows are read whole
+        sale = pc.fill_null(pc.equal(frame.column("event"), "sale"), False)
+        rest = frame.select(_READ).filter(pc.invert(sale))
+        others = zip(*map(_values, rest.columns))
+        read = [_values(frame.column(c)) for c in ("group", "medicine_id", "day", "quantity")]
+        for sold, its_group, medicine, on, quantity in zip(_values(sale), *read):
+            r = None if sold else dict(zip(_READ, next(others)))
+            post = sold or r["kind"] == 2
+            if its_group != group or post and on != day:
                 if day is not None:
-                    rows += shelf.close(day)
-                day = r["day"] if r["kind"] == 2 else None
-            if r["group"] != group:
-                group, shelf = r["group"], Shelf()
-            if r["kind"] == 0:
-                shelf.call(r["medicine_id"], r["name"], r["title"], r["description"])
-            elif r["kind"] == 1:
-                shelf.put(r["stock_id"], [r["medicine_id"], r["batch_no"], r["expiry"], r["quantity"], r["price"], r["written_expiry"]])
-            elif r["kind"] == 2:
-                rows.append((r["event_id"], *shelf.apply(r), *no_state))
-            if r["kind"] != 2:
+                    states += shelf.close(day)
+                day = on if post else None
+            if its_group != group:
+                group, shelf = its_group, Shelf()
+            if sold:
+                posts.append(shelf.sell(medicine, on, quantity))
+            elif post:
+                posts.append(shelf.apply(r))
+            else:
+                if r["kind"] == 0:
+                    shelf.call(medicine, r["name"], r["title"], r["description"])
+                else:
+                    shelf.put(r["stock_id"], [medicine, r["batch_no"], r["expiry"], quantity, r["price"], r["written_expiry"]])
                 shelf.settle()
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _OUTPUT)], schema=_OUTPUT)
+        if posts:
+            yield _batch(posts, list(_FOUND), frame.filter(pc.equal(frame.column("kind"), 2)))
+        if states:
+            yield _batch(states, closing)
+    if day is not None and (states := list(shelf.close(day))):
+        yield _batch(states, closing)
 
 
 def join_names(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +235,8 @@ def join_names(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return name
 
     for frame in frames:
-        for r in frame.to_pylist():
-            a, b = top(r["old"]), top(r["name"])
+        for old, name in zip(_values(frame.column("old")), _values(frame.column("name"))):
+            a, b = top(old), top(name)
             above[max(a, b)] = min(a, b)
     if above:
         yield pa.RecordBatch.from_pydict({"name": list(above), "top": [top(n) for n in list(above)]})

@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dispensary.operators import replay_pass
 from dispensary.operators.replay import replay_day
 from dispensary.plans import inventory, replay, reports
 from tests import models
@@ -156,6 +158,28 @@ def test_passes_do_not_grow_with_new_records(spark, monkeypatch):
     assert counts[0] == counts[1] <= 4
 
 
+def test_pass_keeps_what_posts_say():
+    """Outcomes come with their post's time, number and quantity, also across batches, so nothing is joined back to them."""
+    at, day = dt.datetime(2024, 6, 1, 9), (dt.date(2024, 6, 1) - dt.date(1970, 1, 1)).days
+    none = dict.fromkeys(["group", "kind", "ts", "seq", "line_no", *replay_pass._READ])
+    rows = [
+        none | {"kind": 0, "medicine_id": "P1", "name": "a", "title": "A"},
+        none | {"kind": 1, "medicine_id": "P1", "stock_id": "S1", "batch_no": "B1", "expiry": day, "quantity": 5, "price": 250},
+        *(none | {"kind": 2, "event": "sale", "event_id": f"sale:{i}", "ts": at, "seq": i, "medicine_id": "P1", "quantity": 3, "day": day}
+          for i in (1, 2)),
+        none | {"kind": 2, "event": "receipt", "event_id": "receipt:1:1", "ts": at, "seq": 1, "line_no": 1, "name": "a", "title": "A",
+                "batch_no": "B1", "expiry": day + 1, "quantity": 4, "price": 300, "day": day},
+    ]
+    kinds = {"kind": pa.int32(), "ts": pa.timestamp("us"), "seq": pa.int64(), "line_no": pa.int32(), "day": pa.int32(),
+             "expiry": pa.int32(), "quantity": pa.int32(), "price": pa.int64()}
+    table = pa.Table.from_pylist([r | {"group": "a"} for r in rows], pa.schema([(c, kinds.get(c, pa.string())) for c in none]))
+    found = [r for batch in replay_pass.replay_partition(iter(table.to_batches(max_chunksize=3))) for r in batch.to_pylist()]
+    posts = [(r["event_id"], r["ts"], r["seq"], r["quantity"], r["outcome"], r["available"], r["price_cents"]) for r in found if r["state"] is None]
+    assert posts == [("sale:1", at, 1, 3, "ok", None, 250), ("sale:2", at, 2, 3, "insufficient_stock", 2, None),
+                     ("receipt:1:1", at, 1, 4, "accepted", None, None)]
+    assert [(r["stock_id"], r["closing_quantity"], r["price_cents"]) for r in found if r["state"] == "batch"] == [("S1", 6, 300)]
+
+
 @pytest.fixture(scope="module")
 def closed(spark, sf0001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("close"))
